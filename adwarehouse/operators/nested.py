@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adwarehouse.operators.skew import split_join
+
 
 def _others(df: DataFrame, key: str) -> list[str]:
     return [c for c in df.columns if c != key]
@@ -27,7 +29,12 @@ def key_by(df: DataFrame, key: str, payload: str = "payload") -> DataFrame:
 
 
 def nest_join(
-    left: DataFrame, right: DataFrame, key: str, into: str, broadcast_right: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    into: str,
+    broadcast_right: bool = False,
+    split: dict[str, int] | None = None,
 ) -> DataFrame:
     """Each left row with the list, possibly empty, of its right matches.
 
@@ -35,14 +42,17 @@ def nest_join(
     so the left row count is unchanged and a key's list is built once however
     many left rows share it.  Elements are records of the right's non-key
     columns, one per matching right row, repeats kept, sorted by value.
+    ``split`` spreads hot left keys over several tasks.
     """
     cols = _others(right, key)
     elem = _payload_type(right, cols)
     bags = right.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(into))
     if broadcast_right:
-        bags = F.broadcast(bags)
+        joined = left.join(F.broadcast(bags), key, "left")
+    else:
+        joined = split_join(left, bags, [key], key, split or {}, "left")
     empty = F.array().cast(T.ArrayType(elem, True))
-    return left.join(bags, key, "left").select(
+    return joined.select(
         *left.columns, F.coalesce(F.col(into), empty).alias(into)
     )
 
@@ -53,12 +63,18 @@ def flatten_matches(df: DataFrame, col: str) -> DataFrame:
     return df.select(*others, F.inline(col))
 
 
-def keep_matched(left: DataFrame, right: DataFrame, key: str, broadcast_right: bool = False) -> DataFrame:
+def keep_matched(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    broadcast_right: bool = False,
+    split: dict[str, int] | None = None,
+) -> DataFrame:
     """Left rows with at least one right row on ``key``, each kept once."""
     keys = right.select(key)
     if broadcast_right:
-        keys = F.broadcast(keys)
-    return left.join(keys, key, "left_semi").select(*left.columns)
+        return left.join(F.broadcast(keys), key, "left_semi").select(*left.columns)
+    return split_join(left, keys.distinct(), [key], key, split or {}, "left_semi").select(*left.columns)
 
 
 def cogroup(

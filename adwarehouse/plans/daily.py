@@ -22,11 +22,19 @@ ALL_FEEDS = ("impressions", "ads", "users")
 
 
 def _first_join(d: Day) -> DataFrame:
-    return with_ads(d.impressions, d.ads, d.small("ads"))
+    return with_ads(d.impressions, d.ads, d.small("ads"), split=d.pieces("AdUnitID"))
 
 
 def _warehouse(d: Day) -> DataFrame:
-    return enrich_impressions(d.impressions, d.ads, d.users, d.small("ads"), d.small("users"))
+    return enrich_impressions(
+        d.impressions,
+        d.ads,
+        d.users,
+        d.small("ads"),
+        d.small("users"),
+        split_ads=d.pieces("AdUnitID"),
+        split_users=d.pieces("UserID"),
+    )
 
 
 def ingest_day(spark: SparkSession, tables_dir: str, feed: str, day: str | None = None) -> DataFrame:
@@ -42,7 +50,7 @@ def join_impressions_ads(spark: SparkSession, tables_dir: str, day: str | None =
 def join_users(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """The first join inner-joined to users on ``UserID``, in warehouse order."""
     d = load_day(spark, tables_dir, day, ALL_FEEDS)
-    return with_users(_first_join(d), d.users, d.small("users"))
+    return with_users(_first_join(d), d.users, d.small("users"), split=d.pieces("UserID"))
 
 
 def join_star(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
@@ -53,13 +61,13 @@ def join_star(spark: SparkSession, tables_dir: str, day: str | None = None) -> D
 def join_nested(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Each impression with the list, possibly empty, of its ads."""
     d = load_day(spark, tables_dir, day, IMPRESSIONS_AND_ADS)
-    return nest_join(d.impressions, d.ads, ADS.key, "ads", d.small("ads"))
+    return nest_join(d.impressions, d.ads, ADS.key, "ads", d.small("ads"), d.pieces("AdUnitID"))
 
 
 def join_nested_users(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Each first-join row with the list, possibly empty, of its users."""
     d = load_day(spark, tables_dir, day, ALL_FEEDS)
-    return nest_join(_first_join(d), d.users, USERS.key, "users", d.small("users"))
+    return nest_join(_first_join(d), d.users, USERS.key, "users", d.small("users"), d.pieces("UserID"))
 
 
 def explode_matches(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
@@ -70,13 +78,13 @@ def explode_matches(spark: SparkSession, tables_dir: str, day: str | None = None
 def filter_matched(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Impressions with at least one ad, each once."""
     d = load_day(spark, tables_dir, day, IMPRESSIONS_AND_ADS)
-    return keep_matched(d.impressions, d.ads, ADS.key, d.small("ads"))
+    return keep_matched(d.impressions, d.ads, ADS.key, d.small("ads"), d.pieces("AdUnitID"))
 
 
 def filter_matched_users(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """First-join rows with at least one user, each once."""
     d = load_day(spark, tables_dir, day, ALL_FEEDS)
-    return keep_matched(_first_join(d), d.users, USERS.key, d.small("users"))
+    return keep_matched(_first_join(d), d.users, USERS.key, d.small("users"), d.pieces("UserID"))
 
 
 def cogroup_by_key(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:

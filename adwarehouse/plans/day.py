@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adwarehouse.operators.skew import pieces_for, target_partitions
 from adwarehouse.schemas import FEEDS
 from adwarehouse.session import broadcast_limit
 from adwarehouse.sources.feeds import FeedStats, check_feeds, feed_lines, parse_lines
@@ -52,18 +53,34 @@ class Day:
             return feeds[name]
         raise AttributeError(name)
 
+    partitions: int = 200
+
     def small(self, feed: str) -> bool:
         """True when the feed's measured size is within the broadcast limit."""
         return self.limit >= 0 and self.stats[feed].estimated_bytes() <= self.limit
 
+    def pieces(self, key: str) -> dict[str, int]:
+        """Hot impression keys (``AdUnitID`` or ``UserID``) and their split counts."""
+        stats = self.stats.get("impressions")
+        return pieces_for(stats.hot.get(key, {}), self.partitions) if stats else {}
+
 
 def from_lines(
     spark: SparkSession, lines: dict[str, DataFrame], day: str | None = None, limit: int | None = None
 ) -> Day:
-    """Check, measure and parse the given feeds' lines (``value`` columns)."""
-    stats = check_feeds({f: (df, FEEDS[f]) for f, df in lines.items()})
+    """Check, measure and parse the given feeds' lines (``value`` columns).
+
+    The check pass also sketches the heaviest ad units and users of the
+    impressions, so shuffle joins can split them.
+    """
+    partitions = target_partitions(spark)
+    stats = check_feeds(
+        {f: (df, FEEDS[f]) for f, df in lines.items()},
+        sketch={"impressions": ("AdUnitID", "UserID")},
+        top=min(1000, max(16, partitions)),
+    )
     parsed = {f: parse_lines(df, FEEDS[f]) for f, df in lines.items()}
-    return Day(day, parsed, stats, broadcast_limit(spark, limit))
+    return Day(day, parsed, stats, broadcast_limit(spark, limit), partitions)
 
 
 def load_day(

@@ -27,7 +27,15 @@ def refresh_warehouse(
     ``FEED_FILES`` unless ``files`` says otherwise).  Returns the rows loaded.
     """
     d = load_folder(spark, folder, files=files)
-    rows = enrich_impressions(d.impressions, d.ads, d.users, d.small("ads"), d.small("users"))
+    rows = enrich_impressions(
+        d.impressions,
+        d.ads,
+        d.users,
+        d.small("ads"),
+        d.small("users"),
+        split_ads=d.pieces("AdUnitID"),
+        split_users=d.pieces("UserID"),
+    )
     return overwrite_table(rows, target)
 
 
@@ -73,7 +81,7 @@ def refresh_impression_ads(
 ) -> int:
     """Rebuild the existing first-join table from one folder's impressions and ads."""
     d = load_folder(spark, folder, ("impressions", "ads"), files=files)
-    return overwrite_table(with_ads(d.impressions, d.ads, d.small("ads")), target)
+    return overwrite_table(with_ads(d.impressions, d.ads, d.small("ads"), split=d.pieces("AdUnitID")), target)
 
 
 def refresh_warehouse_via_staging(

@@ -13,7 +13,7 @@ size whether a side is small enough to broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,17 @@ class ShortLineError(ValueError):
 
 @dataclass(frozen=True)
 class FeedStats:
-    """What one check pass measured for a feed."""
+    """What one check pass measured for a feed.
+
+    ``hot`` maps a sketched key name to its heaviest values and their
+    estimated share of the feed's lines.
+    """
 
     lines: int
     short: int
     value_bytes: int
     columns: int
+    hot: dict = field(default_factory=dict)
 
     def estimated_bytes(self) -> int:
         """Rough in-memory size of the parsed rows (row header plus fields)."""
@@ -60,22 +65,45 @@ def not_short(layout: Layout, sep: str = FEED_SEP):
 
 
 def check_feeds(
-    feeds: dict[str, tuple], sep: str = FEED_SEP, strict: bool = True
+    feeds: dict[str, tuple],
+    sep: str = FEED_SEP,
+    strict: bool = True,
+    sketch: dict[str, tuple[str, ...]] | None = None,
+    top: int = 0,
+    tracked: int = 10000,
 ) -> dict[str, FeedStats]:
     """Count lines, short lines and bytes of several feeds in one job.
 
     ``feeds`` maps a feed name to ``(lines, layout)`` or ``(lines, layout,
     sep)``, where ``lines`` has a ``value`` column.  With ``strict`` a short
     line anywhere raises :class:`ShortLineError`.
+
+    ``sketch`` names, per feed, layout columns whose heaviest ``top`` values
+    are estimated in the same pass with a mergeable frequent-items sketch
+    (``approx_top_k``); they land in :attr:`FeedStats.hot`.
     """
-    tagged = [
-        spec[0].select(
+    sketch = sketch or {}
+    names = sorted({c for cols in sketch.values() for c in cols})
+    slots = {c: f"_k{i}" for i, c in enumerate(names)}
+
+    def tagged_lines(name, spec):
+        lines, layout = spec[0], spec[1]
+        fsep = spec[2] if len(spec) > 2 else sep
+        keys = []
+        for c, slot in slots.items():
+            if c in sketch.get(name, ()):
+                keys.append(F.get(split_fields("value", fsep), layout.columns.index(c)).alias(slot))
+            else:
+                keys.append(F.lit(None).cast("string").alias(slot))
+        return lines.select(
             F.lit(name).alias("feed"),
-            (field_count("value", spec[2] if len(spec) > 2 else sep) < len(spec[1])).alias("short"),
+            (field_count("value", fsep) < len(layout)).alias("short"),
             F.coalesce(F.octet_length("value"), F.lit(0)).alias("n_bytes"),
+            *keys,
         )
-        for name, spec in feeds.items()
-    ]
+
+    tagged = [tagged_lines(name, spec) for name, spec in feeds.items()]
+    sketches = [F.expr(f"approx_top_k({slot}, {max(1, top)}, {tracked})").alias(slot) for slot in slots.values()] if top else []
     rows = (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("feed")
@@ -83,9 +111,21 @@ def check_feeds(
             F.count(F.lit(1)).alias("lines"),
             F.count_if("short").alias("short"),
             F.sum("n_bytes").alias("value_bytes"),
+            *sketches,
         )
         .collect()
     )
+
+    def hot_of(name):
+        if name not in found or not top:
+            return {}
+        n = max(1, int(found[name]["lines"]))
+        return {
+            c: {e["item"]: e["count"] / n for e in (found[name][slot] or []) if e["item"] is not None}
+            for c, slot in slots.items()
+            if c in sketch.get(name, ())
+        }
+
     found = {r["feed"]: r for r in rows}
     stats = {
         name: FeedStats(
@@ -93,6 +133,7 @@ def check_feeds(
             short=int(found[name]["short"]) if name in found else 0,
             value_bytes=int(found[name]["value_bytes"] or 0) if name in found else 0,
             columns=len(spec[1]),
+            hot=hot_of(name),
         )
         for name, spec in feeds.items()
     }
