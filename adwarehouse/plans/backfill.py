@@ -2,6 +2,8 @@
 
 All pending days are loaded by one job: the joins match on the feed day as
 well as the key, so every day shares the same two shuffles (or broadcasts).
+The check pass also sketches the heaviest ad units and users, and shuffle
+joins split those keys over several tasks.
 The job writes with dynamic partition overwrite, which replaces exactly the
 partitions it writes.  After it commits, the loaded days are appended to a
 manifest (``_loaded_days``, ignored by readers of the table).  A rerun skips
@@ -20,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adwarehouse.functions.fields import field_count
+from adwarehouse.functions.fields import field_count, split_fields
 from adwarehouse.operators.joins import enrich_impressions
+from adwarehouse.operators.skew import pieces_for, target_partitions
 from adwarehouse.plans.day import feed_table
 from adwarehouse.schemas import FEED_SEP, FEEDS, WAREHOUSE
 from adwarehouse.session import broadcast_limit, new_folder, path_exists
@@ -45,25 +48,54 @@ class BackfillReport:
     failed: dict[str, int] = field(default_factory=dict)
 
 
-def _day_checks(lines: dict[str, DataFrame]) -> list:
-    """One job: per feed and day, lines, short lines and bytes."""
+def _day_checks(lines: dict[str, DataFrame], top: int) -> list:
+    """One job: per feed and day, lines, short lines, bytes and the heaviest
+    impression ad units and users (a mergeable sketch per group)."""
+
+    def field(feed: str, i: int):
+        if feed != "impressions":
+            return F.lit(None).cast("string")
+        return F.get(split_fields("value", FEED_SEP), i)
+
     tagged = [
         df.select(
             F.lit(feed).alias("feed"),
             "feed_day",
             (field_count("value", FEED_SEP) < len(FEEDS[feed])).alias("_short"),
             F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"),
+            field(feed, 0).alias("_ad"),
+            field(feed, 1).alias("_user"),
         )
         for feed, df in lines.items()
     ]
     return (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("feed", "feed_day")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_short").alias("short"), F.sum("_bytes").alias("bytes"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("_short").alias("short"),
+            F.sum("_bytes").alias("bytes"),
+            F.expr(f"approx_top_k(_ad, {top}, 10000)").alias("_hot_ads"),
+            F.expr(f"approx_top_k(_user, {top}, 10000)").alias("_hot_users"),
+        )
         .collect()
     )
 
 
+def _hot_shares(checks: list, days: list[str], column: str) -> dict[str, float]:
+    """Estimated share of impression lines per hot key over ``days``."""
+    counts: dict[str, int] = {}
+    total = 0
+    for r in checks:
+        if r["feed"] != "impressions" or r["feed_day"] not in days:
+            continue
+        total += int(r["lines"])
+        for e in r[column] or []:
+            if e["item"] is not None:
+                counts[e["item"]] = counts.get(e["item"], 0) + int(e["count"])
+    return {k: n / total for k, n in counts.items()} if total else {}
+
+
 def loaded_days(spark: SparkSession, target: str) -> set[str]:
     path = f"{target}/{MANIFEST}"
     if not path_exists(spark, path):
@@ -83,7 +115,8 @@ def backfill_warehouse(
     ``lines`` maps ``ads``, ``users`` and ``impressions`` to ``feed_day,
     value`` lines.  Days are those of the impression feed (or ``days``).
     """
-    checks = _day_checks(lines)
+    partitions = target_partitions(spark)
+    checks = _day_checks(lines, min(1000, max(16, partitions)))
     short: dict[str, int] = {}
     imp_days: set[str] = set()
     for r in checks:
@@ -122,6 +155,8 @@ def backfill_warehouse(
         0 <= measured["ads"].estimated_bytes() <= cap,
         0 <= measured["users"].estimated_bytes() <= cap,
         by=("feed_day",),
+        split_ads=pieces_for(_hot_shares(checks, pending, "_hot_ads"), partitions),
+        split_users=pieces_for(_hot_shares(checks, pending, "_hot_users"), partitions),
     )
     (
         rows.select(*WAREHOUSE.columns, "feed_day")
