@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwarehouse.functions.fields import field_count
+from adwarehouse.operators.skew import split_join
 from adwarehouse.schemas import ADS, FEED_SEP, IMPRESSIONS, USERS, Layout
 from adwarehouse.sources.feeds import not_short, parse_lines
 
@@ -35,9 +36,14 @@ def short_lines(feeds: dict[str, tuple[DataFrame, Layout]], sep: str = FEED_SEP)
     return reduce(DataFrame.unionByName, parts)
 
 
-def _flag(df: DataFrame, key: str, name: str, broadcast: bool) -> DataFrame:
-    keys = df.select(key).distinct().withColumn(name, F.lit(True))
-    return F.broadcast(keys) if broadcast else keys
+def _flag_join(
+    left: DataFrame, dim: DataFrame, key: str, name: str, broadcast: bool, split: dict[str, int] | None
+) -> DataFrame:
+    """Left rows with a ``name`` column that is true when ``dim`` has the key."""
+    keys = dim.select(key).distinct().withColumn(name, F.lit(True))
+    if broadcast:
+        return left.join(F.broadcast(keys), key, "left")
+    return split_join(left, keys, [key], key, split or {}, "left")
 
 
 def unmatched_impressions(
@@ -46,16 +52,18 @@ def unmatched_impressions(
     users: DataFrame,
     broadcast_ads: bool = False,
     broadcast_users: bool = False,
+    split_ads: dict[str, int] | None = None,
+    split_users: dict[str, int] | None = None,
 ) -> DataFrame:
     """Impressions that produce no warehouse row, and why.
 
     ``reason`` is ``no_ad`` when no ad row shares the ``AdUnitID``, else
     ``no_user`` when no user row shares the ``UserID``.  Each side contributes
-    only its distinct keys, and the impressions are left-joined to them once.
+    only its distinct keys, and the impressions are left-joined to them once;
+    hot keys of a shuffled side are split over several tasks.
     """
-    flagged = impressions.join(_flag(ads, "AdUnitID", "_ad", broadcast_ads), "AdUnitID", "left").join(
-        _flag(users, "UserID", "_user", broadcast_users), "UserID", "left"
-    )
+    flagged = _flag_join(impressions, ads, "AdUnitID", "_ad", broadcast_ads, split_ads)
+    flagged = _flag_join(flagged, users, "UserID", "_user", broadcast_users, split_users)
     has_ad = F.coalesce(F.col("_ad"), F.lit(False))
     has_user = F.coalesce(F.col("_user"), F.lit(False))
     return flagged.where(~(has_ad & has_user)).select(

@@ -112,7 +112,15 @@ def export_delimited(spark: SparkSession, tables_dir: str, day: str | None = Non
 def unmatched_impressions(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Impressions the warehouse join drops, with ``no_ad`` or ``no_user``."""
     d = load_day(spark, tables_dir, day, ALL_FEEDS)
-    return diagnostics.unmatched_impressions(d.impressions, d.ads, d.users, d.small("ads"), d.small("users"))
+    return diagnostics.unmatched_impressions(
+        d.impressions,
+        d.ads,
+        d.users,
+        d.small("ads"),
+        d.small("users"),
+        d.pieces("AdUnitID"),
+        d.pieces("UserID"),
+    )
 
 
 def join_fanout_by_key(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:

@@ -35,6 +35,8 @@ def test_unmatched(spark):
     assert got == bag([("a3", "u3", "no_ad"), ("A1", "u1", "no_ad")])
     got_b = bag(diagnostics.unmatched_impressions(imp, ads, users, True, True).select("AdUnitID", "reason").collect())
     assert got_b == bag([("a3", "no_ad"), ("A1", "no_ad")])
+    split = diagnostics.unmatched_impressions(imp, ads, users, split_ads={"a1": 3}, split_users={"u1": 2})
+    assert bag(split.select("AdUnitID", "UserID", "reason").collect()) == got
 
 
 def test_fanout_law(spark):
