@@ -8,6 +8,7 @@ from adwarehouse.functions.fields import line_key
 from adwarehouse.operators import diagnostics
 from adwarehouse.operators.heavy_hitters import heavy_hitters
 from adwarehouse.operators.joins import with_users
+from adwarehouse.operators.skew import pieces_for, target_partitions
 from adwarehouse.plans.day import earliest_day, feed_table
 from adwarehouse.schemas import ADS, EXTRACT_SEP, FEED_SEP, IMPRESSION_ADS, IMPRESSIONS, USERS, WAREHOUSE
 from adwarehouse.session import broadcast_limit
@@ -74,15 +75,25 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_from_first_join_extract(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Finish the warehouse from a saved first-join extract and one day's users.
 
-    Both inputs are checked in one job; a short line in either fails it.
+    Both inputs are checked in one job; a short line in either fails it.  The
+    same pass sketches the extract's heaviest users, which a shuffle join
+    splits over several tasks.
     """
     users_table = feed_table(tables_dir, "users")
     if day is None:
         day = earliest_day(spark, users_table)
     extract = _extract_lines(spark, tables_dir, "impression_ads_extract")
     users = feed_lines(spark, users_table, day).select("value")
-    stats = check_feeds({"extract": (extract, IMPRESSION_ADS, EXTRACT_SEP), "users": (users, USERS, FEED_SEP)})
+    partitions = target_partitions(spark)
+    stats = check_feeds(
+        {"extract": (extract, IMPRESSION_ADS, EXTRACT_SEP), "users": (users, USERS, FEED_SEP)},
+        sketch={"extract": ("UserID",)},
+        top=min(1000, max(16, partitions)),
+    )
     small = 0 <= stats["users"].estimated_bytes() <= broadcast_limit(spark)
     return with_users(
-        parse_lines(extract, IMPRESSION_ADS, EXTRACT_SEP), parse_lines(users, USERS, FEED_SEP), small
+        parse_lines(extract, IMPRESSION_ADS, EXTRACT_SEP),
+        parse_lines(users, USERS, FEED_SEP),
+        small,
+        split=pieces_for(stats["extract"].hot.get("UserID", {}), partitions),
     )

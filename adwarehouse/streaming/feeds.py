@@ -82,16 +82,22 @@ def start_enrich_stream(
     max_files_per_trigger: int | None = None,
     broadcast_ads: bool = False,
     broadcast_users: bool = False,
+    split_ads: dict[str, int] | None = None,
+    split_users: dict[str, int] | None = None,
 ) -> StreamingQuery:
     """Join landed impression lines to fixed ads and users, appending warehouse rows.
 
     ``ads`` and ``users`` are static parsed tables.  Each micro-batch runs the
     same two inner joins as the batch load; short impression lines are
-    rejects and never reach the joins.
+    rejects and never reach the joins.  Hot keys stay hot from day to day, so
+    ``split_ads`` and ``split_users`` can come from an earlier sketch (for
+    example :func:`adwarehouse.operators.heavy_hitters.heavy_hitters` with
+    :func:`adwarehouse.operators.skew.pieces_for`).
     """
     good, bad = _split(read_landing(spark, landing_dir, max_files_per_trigger), IMPRESSIONS, FEED_SEP)
     carry = ("feed_day",)
-    rows = with_users(with_ads(good, ads, broadcast_ads, carry=carry), users, broadcast_users, carry=carry)
+    first = with_ads(good, ads, broadcast_ads, carry=carry, split=split_ads)
+    rows = with_users(first, users, broadcast_users, carry=carry, split=split_users)
     return _start(_sink_frame(rows, bad, WAREHOUSE.columns), sink_dir, checkpoint_dir, trigger)
 
 

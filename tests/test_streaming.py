@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS, WAREHOUSE
 from adwarehouse.streaming import read_sink, start_enrich_stream, start_ingest_stream
 from tests.helpers import bag, write_text
@@ -73,12 +75,21 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, scratch):
     assert bag(read_sink(spark, f"{scratch}/sink").select("feed_day", *IMPRESSIONS.columns).collect()) == rows
 
 
-def test_enrich_stream_equals_batch_join(spark, scratch):
+@pytest.mark.parametrize("split", [None, {"a1": 3}])
+def test_enrich_stream_equals_batch_join(spark, scratch, split):
     land(f"{scratch}/landing", 2)
     ads = spark.createDataFrame([("a1", "c1", "p1"), ("a1", "c2", "p2"), ("", "c0", "p0")], ADS.schema)
     users = spark.createDataFrame([("u1", "iOS", "1"), ("u2", "Linux", "2"), ("u2", "iOS", "3")], USERS.schema)
     q = start_enrich_stream(
-        spark, f"{scratch}/landing", ads, users, f"{scratch}/sink", f"{scratch}/ck", max_files_per_trigger=1
+        spark,
+        f"{scratch}/landing",
+        ads,
+        users,
+        f"{scratch}/sink",
+        f"{scratch}/ck",
+        max_files_per_trigger=1,
+        split_ads=split,
+        split_users={"u2": 2} if split else None,
     )
     q.awaitTermination()
     expected = []
