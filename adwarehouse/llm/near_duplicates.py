@@ -110,9 +110,8 @@ def shingle_sets(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc_id, n_shingles, set`` per document; the key ``set`` is null for a document without words."""
 
     def measure(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(t) for t in texts]
-        keys = [set_key(s) if len(s) else None for s in sets]
-        return pd.DataFrame({"n_shingles": [len(s) for s in sets], "set": pd.array(keys, dtype="Int64")})
+        found = [(len(s), set_key(s) if len(s) else None) for s in map(shingle_hashes, texts)]
+        return pd.DataFrame({"n_shingles": [n for n, _ in found], "set": pd.array([key for _, key in found], dtype="Int64")})
 
     measure.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     found = F.pandas_udf(measure, "n_shingles long, set long")(F.col(text))
@@ -225,7 +224,8 @@ def components(edges: DataFrame) -> DataFrame:
     Every round each node takes the smallest label around it, and then that
     label's own label, so long chains shorten by half.
     """
-    both = materialize(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = materialize(edges)
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")))
     while True:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("_near"))
