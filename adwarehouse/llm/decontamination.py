@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwarehouse.llm.text import ascii_lower, materialize, text_of
+from adwarehouse.llm.text import ascii_lower, materialize, small_side, text_of
 
 #: After A to Z are lower-cased, a word is a run of ASCII letters and digits or non-ASCII characters.
 LETTERS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -128,5 +128,5 @@ def covered(spans: Column) -> Column:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """``documents`` without those that hold a benchmark passage; takes the options of :func:`find_benchmark_passages`."""
     found = find_benchmark_passages(documents, benchmark, doc_id=doc_id, **options)
-    leaked = found.where(F.size("items") > 0).select(F.col("doc_id").alias("_leaked"))
+    leaked = small_side(found.where(F.size("items") > 0).select(F.col("doc_id").alias("_leaked")))
     return documents.join(leaked, documents[doc_id].eqNullSafe(leaked["_leaked"]), "left_anti")

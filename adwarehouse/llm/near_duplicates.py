@@ -264,5 +264,5 @@ def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
 def drop_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one document of each group of near duplicates, the one with the smallest id."""
     groups = duplicate_groups(documents, doc_id, text)
-    surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_surplus"))
+    surplus = small_side(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_surplus")))
     return documents.join(surplus, documents[doc_id] == surplus["_surplus"], "left_anti")
