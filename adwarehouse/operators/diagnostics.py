@@ -71,6 +71,40 @@ def unmatched_impressions(
     )
 
 
+def event_millis(time: Column) -> Column:
+    """Milliseconds since 1970 of an event time in UTC; null if it is unreadable.
+
+    Times are written ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS.mmmZ`` or as
+    ten digits of epoch seconds.
+    """
+    plain = time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    iso = time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z")
+    written = F.concat(F.substring(time, 1, 10), F.lit(" "), F.substring(time, 12, 8), F.lit(" +00:00"))
+    seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss XXX"))) * 1000
+    return (
+        F.when(plain, seconds)
+        .when(iso, seconds + F.substring(time, 21, 3).try_cast("int"))
+        .when(time.rlike(r"^[0-9]{10}\z"), time.try_cast("long") * 1000)
+    )
+
+
+def late_rows(impressions: DataFrame) -> DataFrame:
+    """Impressions from before their ``feed_day``, with ``event_day`` and ``late_ms``.
+
+    ``late_ms`` runs from the event to the first midnight (UTC) of the feed day.
+    Both are null for an unreadable time.
+    """
+    a_day = 24 * 60 * 60 * 1000
+    midnight = F.unix_date(F.to_date("feed_day", "yyyyMMdd")).cast("long") * a_day
+    timed = impressions.withColumn("_ms", event_millis(F.col("GfpActivityAdEventTIme")))
+    return timed.where(F.col("_ms").isNull() | (F.col("_ms") < midnight)).select(
+        "feed_day",
+        *IMPRESSIONS.columns,
+        F.date_format(F.date_from_unix_date(F.floor(F.col("_ms") / a_day).cast("int")), "yyyyMMdd").alias("event_day"),
+        (midnight - F.col("_ms")).alias("late_ms"),
+    )
+
+
 def _counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
@@ -162,13 +196,16 @@ def coverage_by_day(
     imp = _counts(parsed(impression_lines, IMPRESSIONS), ["feed_day", "AdUnitID", "UserID"], "_ni")
     ad = _counts(parsed(ad_lines, ADS), ["feed_day", "AdUnitID"], "_na")
     usr = _counts(parsed(user_lines, USERS), ["feed_day", "UserID"], "_nu")
-    joined = imp.join(ad, ["feed_day", "AdUnitID"], "left").join(usr, ["feed_day", "UserID"], "left")
-    with_ad = F.col("_na").isNotNull()
-    both = with_ad & F.col("_nu").isNotNull()
-    survived = joined.groupBy("feed_day").agg(
-        F.sum(F.when(with_ad, F.col("_ni")).otherwise(0)).alias("_with_ad"),
-        F.sum(F.when(both, F.col("_ni")).otherwise(0)).alias("_with_both"),
-        F.sum(F.when(both, F.col("_ni") * F.col("_na") * F.col("_nu")).otherwise(0)).alias("_rows"),
+    # One row per day and ad unit before the ads join, so that a hot ad unit is a single row there.
+    per_unit = imp.join(usr, ["feed_day", "UserID"], "left").groupBy("feed_day", "AdUnitID").agg(
+        F.sum("_ni").alias("_all"),
+        F.sum(F.when(F.col("_nu").isNotNull(), F.col("_ni"))).alias("_with_user"),
+        F.sum(F.col("_ni") * F.col("_nu")).alias("_user_rows"),
+    )
+    survived = per_unit.join(ad, ["feed_day", "AdUnitID"]).groupBy("feed_day").agg(
+        F.sum("_all").alias("_with_ad"),
+        F.sum("_with_user").alias("_with_both"),
+        F.sum(F.col("_user_rows") * F.col("_na")).alias("_rows"),
     )
     loaded = F.col("short_lines") == 0
 
@@ -188,17 +225,19 @@ def coverage_by_day(
 def warehouse_rows_by_ad_unit(impressions: DataFrame, ads: DataFrame, users: DataFrame) -> DataFrame:
     """Warehouse rows each ad unit produces, computed from per-key counts.
 
-    Impressions are counted per (ad unit, user); the count is multiplied by
-    the ad rows of the unit and the user rows of the user, and summed per unit.
+    Impressions are counted per (ad unit, user), multiplied by the rows of the
+    user and summed per ad unit.  That sum, one row however hot the unit is,
+    is multiplied by the unit's ad rows.
     """
     imp = _counts(impressions, ["AdUnitID", "UserID"], "_ni")
     ad = _counts(ads, ["AdUnitID"], "_na")
     usr = _counts(users, ["UserID"], "_nu")
     return (
-        imp.join(ad, "AdUnitID")
-        .join(usr, "UserID")
+        imp.join(usr, "UserID")
         .groupBy("AdUnitID")
-        .agg(F.sum(F.col("_ni") * F.col("_na") * F.col("_nu")).alias("rows"))
+        .agg(F.sum(F.col("_ni") * F.col("_nu")).alias("_user_rows"))
+        .join(ad, "AdUnitID")
+        .select("AdUnitID", (F.col("_user_rows") * F.col("_na")).alias("rows"))
     )
 
 

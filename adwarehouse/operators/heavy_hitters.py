@@ -13,6 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def sketch_size(top: int) -> int:
+    """Counters with which a sketch estimates the ``top`` heaviest keys well."""
+    return min(1_000_000, max(10_000, 10 * top))
+
+
+def key_shares(df: DataFrame, keys: tuple[str, ...], top: int) -> dict[str, dict[str, float]]:
+    """Per column in ``keys`` its ``top`` heaviest values and their estimated share of the rows, in one pass."""
+    sketches = [F.expr(f"approx_top_k(`{k}`, {top}, {sketch_size(top)})").alias(k) for k in keys]
+    row = df.agg(F.count(F.lit(1)).alias("_n"), *sketches).first()
+    return {k: {e["item"]: e["count"] / row["_n"] for e in row[k] or [] if e["item"] is not None} for k in keys}
+
+
 def heavy_hitters(
     df: DataFrame,
     key: Column | str,

@@ -26,14 +26,14 @@ def target_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def pieces_for(shares: dict[str, float], partitions: int, max_pieces: int = 4096) -> dict[str, int]:
+def pieces_for(shares: dict[str, float], partitions: int) -> dict[str, int]:
     """Pieces per hot key so that each piece is about one partition's share.
 
-    Keys whose share fits in two partitions are left whole.
+    Keys whose share fits in one partition are left whole.
     """
     out = {}
     for key, share in shares.items():
-        n = min(max_pieces, math.ceil(share * partitions))
+        n = math.ceil(share * partitions)
         if key is not None and n >= 2:
             out[key] = n
     return out

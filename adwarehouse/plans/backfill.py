@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adwarehouse.functions.fields import field_count, split_fields
+from adwarehouse.operators.heavy_hitters import sketch_size
 from adwarehouse.operators.joins import enrich_impressions
 from adwarehouse.operators.skew import pieces_for, target_partitions
 from adwarehouse.plans.day import feed_table
@@ -75,8 +76,8 @@ def _check_days(lines: dict[str, DataFrame], top: int) -> list:
             F.count(F.lit(1)).alias("lines"),
             F.count_if("_short").alias("short"),
             F.sum("_bytes").alias("bytes"),
-            F.expr(f"approx_top_k(_ad, {top}, 10000)").alias("_hot_ads"),
-            F.expr(f"approx_top_k(_user, {top}, 10000)").alias("_hot_users"),
+            F.expr(f"approx_top_k(_ad, {top}, {sketch_size(top)})").alias("_hot_ads"),
+            F.expr(f"approx_top_k(_user, {top}, {sketch_size(top)})").alias("_hot_users"),
         )
         .collect()
     )
@@ -116,7 +117,7 @@ def backfill_warehouse(
     value`` lines.  Days are those of the impression feed (or ``days``).
     """
     partitions = target_partitions(spark)
-    checks = _check_days(lines, min(1000, max(16, partitions)))
+    checks = _check_days(lines, max(16, partitions))
     short: dict[str, int] = {}
     imp_days: set[str] = set()
     for r in checks:
@@ -158,8 +159,13 @@ def backfill_warehouse(
         split_ads=pieces_for(_hot_shares(checks, pending, "_hot_ads"), partitions),
         split_users=pieces_for(_hot_shares(checks, pending, "_hot_users"), partitions),
     )
+    # What a stopped run left of a day goes first: the load itself replaces only days that have rows.
+    for day in pending:
+        if path_exists(spark, f"{target}/feed_day={day}"):
+            spark.createDataFrame([], WAREHOUSE.schema).write.mode("overwrite").parquet(f"{target}/feed_day={day}")
     (
         rows.select(*WAREHOUSE.columns, "feed_day")
+        .hint("rebalance", "feed_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed_day")
@@ -173,7 +179,9 @@ def backfill_warehouse(
 
 
 def read_backfilled(spark: SparkSession, target: str) -> DataFrame:
-    """The partitioned warehouse with ``feed_day`` first (as text)."""
+    """The partitioned warehouse with ``feed_day`` first (as text); no rows if nothing was loaded."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], PARTITIONED_SCHEMA).select("feed_day", *WAREHOUSE.columns)
     return spark.read.schema(PARTITIONED_SCHEMA).parquet(target).select("feed_day", *WAREHOUSE.columns)
 
 

@@ -77,7 +77,7 @@ def from_lines(
     stats = check_feeds(
         {f: (df, FEEDS[f]) for f, df in lines.items()},
         sketch={"impressions": ("AdUnitID", "UserID")},
-        top=min(1000, max(16, partitions)),
+        top=max(16, partitions),
     )
     parsed = {f: parse_lines(df, FEEDS[f]) for f, df in lines.items()}
     return Day(day, parsed, stats, broadcast_limit(spark, limit), partitions)

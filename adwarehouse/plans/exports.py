@@ -46,7 +46,11 @@ def export_rows(
     if single_file:
         out = out.repartition(1)
     out.write.mode("errorifexists").partitionBy("output").text(path)
-    return f"{path}/output=lines", f"{path}/output=rejects"
+    lines, rejects = f"{path}/output=lines", f"{path}/output=rejects"
+    if single_file and not path_exists(rows.sparkSession, lines):
+        nothing = rows.sparkSession.range(0, 0, 1, 1).select(F.lit("").alias("value"))
+        nothing.write.text(lines)  # one file, also without a line
+    return lines, rejects
 
 
 def _lines_or_empty(spark: SparkSession, path: str) -> DataFrame:

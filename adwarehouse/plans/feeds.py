@@ -13,7 +13,7 @@ from adwarehouse.plans.day import earliest_day, feed_table
 from adwarehouse.schemas import ADS, EXTRACT_SEP, FEED_SEP, IMPRESSION_ADS, IMPRESSIONS, USERS, WAREHOUSE
 from adwarehouse.session import broadcast_limit
 from adwarehouse.sources.extracts import read_delimited
-from adwarehouse.sources.feeds import check_feeds, feed_lines, parse_lines
+from adwarehouse.sources.feeds import check_feeds, feed_lines, not_short, parse_lines
 from adwarehouse.sources.tables import read_table
 
 
@@ -53,6 +53,15 @@ def approx_hot_join_keys(spark: SparkSession, tables_dir: str, report_share: flo
     return heavy_hitters(lines, line_key("value", FEED_SEP), report_share=report_share, name="AdUnitID")
 
 
+def late_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions whose event time lies before their feed day, and those with an unreadable time.
+
+    Shows how far back a late feed reaches, to size reprocessing windows.
+    """
+    lines = _all_lines(spark, tables_dir, "impressions").where(not_short(IMPRESSIONS))
+    return diagnostics.late_rows(parse_lines(lines, IMPRESSIONS, FEED_SEP, keep=("feed_day",)))
+
+
 def _extract_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select("value")
 
@@ -88,7 +97,7 @@ def warehouse_from_first_join_extract(spark: SparkSession, tables_dir: str, day:
     stats = check_feeds(
         {"extract": (extract, IMPRESSION_ADS, EXTRACT_SEP), "users": (users, USERS, FEED_SEP)},
         sketch={"extract": ("UserID",)},
-        top=min(1000, max(16, partitions)),
+        top=max(16, partitions),
     )
     small = 0 <= stats["users"].estimated_bytes() <= broadcast_limit(spark)
     return with_users(

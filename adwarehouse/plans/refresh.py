@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adwarehouse.operators.heavy_hitters import key_shares
 from adwarehouse.operators.joins import enrich_impressions, with_ads
-from adwarehouse.plans.day import FEED_FILES, load_folder
+from adwarehouse.operators.skew import pieces_for, target_partitions
+from adwarehouse.plans.day import FEED_FILES, Day, load_day, load_folder
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS
-from adwarehouse.sinks.tables import overwrite_table, overwrite_tables
+from adwarehouse.sinks.tables import overwrite_partition, overwrite_table, overwrite_tables
 from adwarehouse.sources.tables import read_table
 
 
@@ -26,8 +28,21 @@ def refresh_warehouse(
     The folder holds the ad, user and impression feeds (names in
     ``FEED_FILES`` unless ``files`` says otherwise).  Returns the rows loaded.
     """
-    d = load_folder(spark, folder, files=files)
-    rows = enrich_impressions(
+    return overwrite_table(_warehouse_rows(load_folder(spark, folder, files=files)), target)
+
+
+def refresh_warehouse_day(spark: SparkSession, tables_dir: str, day: str, target: str) -> None:
+    """Replace one day of ``target``, a warehouse partitioned by ``feed_day``.
+
+    The day's rows come from the landed line tables under ``tables_dir``.  A
+    short line fails the call; then, as after any failure, the target keeps all
+    its rows.  A day whose new result is empty ends up empty.
+    """
+    overwrite_partition(_warehouse_rows(load_day(spark, tables_dir, day)), target, "feed_day", day)
+
+
+def _warehouse_rows(d: Day) -> DataFrame:
+    return enrich_impressions(
         d.impressions,
         d.ads,
         d.users,
@@ -36,7 +51,6 @@ def refresh_warehouse(
         split_ads=d.pieces("AdUnitID"),
         split_users=d.pieces("UserID"),
     )
-    return overwrite_table(rows, target)
 
 
 def warehouse_from_tables(
@@ -44,14 +58,18 @@ def warehouse_from_tables(
 ) -> DataFrame:
     """Warehouse rows from three staged tables (names or Parquet paths).
 
-    Nulls stay nulls; a null key matches nothing.  The staged tables carry
-    their own size statistics, so Catalyst and adaptive execution pick the
-    join strategy.
+    Nulls stay nulls; a null key matches nothing.  One pass over the impressions
+    finds the hot ad units and users, which the joins split over several tasks.
     """
+    impressions = read_table(spark, impressions_table, IMPRESSIONS)
+    partitions = target_partitions(spark)
+    hot = key_shares(impressions, ("AdUnitID", "UserID"), max(16, partitions))
     return enrich_impressions(
-        read_table(spark, impressions_table, IMPRESSIONS),
+        impressions,
         read_table(spark, ads_table, ADS),
         read_table(spark, users_table, USERS),
+        split_ads=pieces_for(hot["AdUnitID"], partitions),
+        split_users=pieces_for(hot["UserID"], partitions),
     )
 
 
@@ -96,6 +114,7 @@ __all__ = [
     "FEED_FILES",
     "refresh_impression_ads",
     "refresh_warehouse",
+    "refresh_warehouse_day",
     "refresh_warehouse_from_tables",
     "refresh_warehouse_via_staging",
     "stage_feeds",

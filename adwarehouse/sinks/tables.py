@@ -1,18 +1,29 @@
-"""Replacing all rows of existing catalog tables, safely.
-
-A plain ``insertInto(..., overwrite=True)`` clears the target before its job
-runs, so a failure part-way leaves the table empty.  Here the new rows are
-first computed and written to a staging folder under the shared work folder;
-only when every staging write has succeeded is each target overwritten from
-its staged copy, a plain scan-and-write.  The target is never created, and
-columns are matched by name, not position.
+"""Replacing rows of existing catalog tables, safely.
+
+New rows are written once, to a fresh folder beside the table's files.  Only
+when every write has succeeded are the tables pointed at their new folders, a
+change of metadata alone.  A failure before that leaves all tables as they
+were, and one during it points them back.  The former files stay where they
+are, for readers that still use them.  Targets are never created, columns are
+matched by name, and values are cast to the target's types.
+
+A partitioned table keeps a location per partition.  :func:`overwrite_partition`
+switches a single one; replacing such a table as a whole rewrites it from a
+staged copy.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adwarehouse.session import new_folder
 
-from adwarehouse.session import new_folder, remove_folder
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_VERSION = re.compile(r"--rows-[0-9a-f]{32}$")
 
 
 class MissingTableError(LookupError):
@@ -23,39 +34,72 @@ class SchemaMismatchError(ValueError):
     """The new rows do not have exactly the target's columns."""
 
 
-def _target_columns(spark: SparkSession, table: str, df: DataFrame) -> list[str]:
+def _as_target(spark: SparkSession, table: str, df: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with the target's columns, in its order and of its types."""
     if not spark.catalog.tableExists(table):
         raise MissingTableError(f"table {table!r} does not exist")
-    target = spark.table(table).columns
-    missing = sorted(set(target) - set(df.columns))
-    extra = sorted(set(df.columns) - set(target))
+    target = [f for f in spark.table(table).schema.fields if f.name not in without]
+    missing = sorted({f.name for f in target} - set(df.columns))
+    extra = sorted(set(df.columns) - {f.name for f in target})
     if missing or extra:
         raise SchemaMismatchError(f"table {table!r}: missing columns {missing}, unexpected columns {extra}")
-    return target
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target])
+
+
+def _described(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE FORMATTED {table}").collect()}
+
+
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _write_beside(spark: SparkSession, table: str, rows: DataFrame) -> tuple[str, str]:
+    """Write rows beside the table's files; return the table's present and the new location."""
+    about = _described(spark, table)
+    new = f"{_VERSION.sub('', about['Location'].rstrip('/'))}--rows-{uuid.uuid4().hex}"
+    rows.write.format(about.get("Provider", "parquet")).save(new)
+    return about["Location"], new
+
+
+def _rewrite(spark: SparkSession, table: str, staged: DataFrame) -> None:
+    """Replace every partition, whatever overwrite mode the session has."""
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "static")
+    try:
+        staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
 
 
 def overwrite_tables(spark: SparkSession, writes: dict[str, DataFrame]) -> dict[str, int]:
     """Replace the rows of several existing tables, all or none.
 
-    Every target is checked first, then every result is staged; a failure in
-    either step leaves all targets untouched.  Returns the rows written per
-    table.
+    Returns the rows written per table.  Partitioned tables are rewritten last,
+    from staged copies that stay in the shared folder in case that fails.
     """
-    ordered = {name: df.select(*_target_columns(spark, name, df)) for name, df in writes.items()}
-    staging = new_folder(spark, "staging")
+    ordered = {name: _as_target(spark, name, df) for name, df in writes.items()}
+    partitioned = {name for name in ordered if _partition_columns(spark, name)}
+    places, staged = {}, {}
+    for name, df in ordered.items():
+        if name in partitioned:
+            folder = new_folder(spark, "staging")
+            df.write.parquet(folder)
+            staged[name] = spark.read.schema(df.schema).parquet(folder)
+        else:
+            places[name] = _write_beside(spark, name, df)
+    switched = []
     try:
-        staged = {}
-        for i, (name, df) in enumerate(ordered.items()):
-            path = f"{staging}/{i}"
-            df.write.mode("errorifexists").parquet(path)
-            staged[name] = spark.read.parquet(path)
-        counts = {}
-        for name, df in staged.items():
-            df.write.insertInto(name, overwrite=True)
-            counts[name] = spark.table(name).count()
-        return counts
-    finally:
-        remove_folder(spark, staging)
+        for name, (_, new) in places.items():
+            switched.append(name)
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+        for name, rows in staged.items():
+            _rewrite(spark, name, rows)
+    except Exception:
+        for name in switched:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{places[name][0]}'")
+        raise
+    return {name: spark.table(name).count() for name in writes}
 
 
 def overwrite_table(df: DataFrame, table: str) -> int:
@@ -63,7 +107,22 @@ def overwrite_table(df: DataFrame, table: str) -> int:
 
     Raises :class:`MissingTableError` if the table is absent and
     :class:`SchemaMismatchError` if the column sets differ; in both cases, and
-    if computing ``df`` fails, the table keeps its rows.  Returns the rows
-    written.
+    if computing or writing ``df`` fails, the table keeps its rows.  Returns the
+    rows written.
     """
     return overwrite_tables(df.sparkSession, {table: df})[table]
+
+
+def overwrite_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Replace one partition of an existing table that is partitioned by ``column`` alone.
+
+    ``df`` has the table's other columns.  An empty ``df`` leaves the partition
+    empty.  All other partitions stay as they are, and so does this one if
+    computing or writing ``df`` fails.
+    """
+    spark = df.sparkSession
+    _, new = _write_beside(spark, table, _as_target(spark, table, df, without=(column,)))
+    quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({column} = '{quoted}')")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({column} = '{quoted}') SET LOCATION '{new}'")
+    spark.catalog.refreshTable(table)

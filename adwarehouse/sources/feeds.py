@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwarehouse.functions.fields import field_count, split_fields
+from adwarehouse.operators.heavy_hitters import sketch_size
 from adwarehouse.schemas import ADS, FEED_SEP, IMPRESSIONS, USERS, Layout
 from adwarehouse.sources.text import read_lines
 
@@ -70,7 +71,6 @@ def check_feeds(
     strict: bool = True,
     sketch: dict[str, tuple[str, ...]] | None = None,
     top: int = 0,
-    tracked: int = 10000,
 ) -> dict[str, FeedStats]:
     """Count lines, short lines and bytes of several feeds in one job.
 
@@ -103,7 +103,7 @@ def check_feeds(
         )
 
     tagged = [tagged_lines(name, spec) for name, spec in feeds.items()]
-    sketches = [F.expr(f"approx_top_k({slot}, {max(1, top)}, {tracked})").alias(slot) for slot in slots.values()] if top else []
+    sketches = [F.expr(f"approx_top_k({slot}, {max(1, top)}, {sketch_size(top)})").alias(slot) for slot in slots.values()] if top else []
     rows = (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("feed")
