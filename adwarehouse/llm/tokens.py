@@ -28,29 +28,24 @@ ID_BYTES = 4
 IDS_PER_BLOCK = 1 << 16
 #: A chunk ends with the document that brings it to this many ids.
 IDS_PER_CHUNK = 1 << 20
-#: Words whose ids a task remembers; then it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a worker remembers; then it starts afresh.
+REMEMBERED_WORDS = 800_000
 #: Characters that are tokenized at once.
 CHARS_PER_CALL = 1 << 20
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
 class Encoder:
     """Turns texts into token ids, as bytes.
 
-    With ``by_word`` every distinct word is tokenized once.  That is right for
+    With ``by_word`` a word is tokenized once and then remembered.  That is right for
     tokenizers that drop white space, and gives the ids of the whole text.
     """
 
     def __init__(self, definition: str, by_word: bool = True):
-        self.tokenizer = _tokenizer(definition)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
         self.known: dict[bytes, bytes] = {}
 
@@ -69,6 +64,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str, by_word: bool) -> Encoder:
+    """An encoder that the tasks of one worker process share, with the words it remembers."""
+    return Encoder(definition, by_word)
+
+
 def pack(ids: bytes, per_block: int = IDS_PER_BLOCK) -> list[bytes]:
     """The compressed planes of all blocks, block by block, lowest bytes first."""
     compress = zstandard.ZstdCompressor(level=3).compress
@@ -126,7 +127,7 @@ def write_tokens(
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = Encoder(definition, by_word), TaskContext.get().partitionId(), 0
+        encode_texts, part, start = encoder(definition, by_word).encode, TaskContext.get().partitionId(), 0
         docs, ids, n_ids = [], [], 0
 
         def chunk() -> pa.RecordBatch:
@@ -135,7 +136,7 @@ def write_tokens(
             return pa.RecordBatch.from_pydict(columns | {"planes": [pack(b"".join(ids))]}, schema=arrow)
 
         for some, texts in _pieces(batches):
-            for doc, encoded in zip(some, encoder.encode(texts)):
+            for doc, encoded in zip(some, encode_texts(texts)):
                 docs.append(doc)
                 ids.append(encoded + end)
                 n_ids += len(ids[-1]) // ID_BYTES
