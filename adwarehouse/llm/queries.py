@@ -87,10 +87,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return stored_tokens(spark, _documents(spark, folder))
 
 
-def stored_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def stored_tokens(spark: SparkSession, documents: DataFrame, share_words: bool = True) -> DataFrame:
     """Write the documents' token ids to a new shared folder and read them back."""
     written = new_folder(spark, "tokens")
-    write_tokens(documents, written, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    write_tokens(documents, written, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, share_words=share_words)
     return read_tokens(spark, written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -28,7 +28,7 @@ ID_BYTES = 4
 IDS_PER_BLOCK = 1 << 16
 #: A chunk ends with the document that brings it to this many ids.
 IDS_PER_CHUNK = 1 << 20
-#: Words whose ids a worker remembers; then it starts afresh.
+#: Words whose ids a worker remembers; beyond that it keeps those it used last.
 REMEMBERED_WORDS = 800_000
 #: Characters that are tokenized at once.
 CHARS_PER_CALL = 1 << 20
@@ -57,9 +57,10 @@ class Encoder:
         if not self.by_word:
             return self._ids(texts)
         words = [t.encode().split() for t in texts]
+        used = set().union(*words)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
+        new = list(used.difference(self.known))
         self.known.update(zip(new, self._ids([w.decode() for w in new])))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
@@ -112,6 +113,7 @@ def write_tokens(
     doc_id: str = "doc_id",
     text: str = "text",
     by_word: bool = True,
+    share_words: bool = True,
 ) -> None:
     """Tokenize all texts and write them to a new ``folder`` in ascending order of ``doc_id``.
 
@@ -119,6 +121,9 @@ def write_tokens(
     ``end_id`` ends each document.  A null or empty text is the end id alone.  A
     null id comes first, and repeated rows are written as often as they occur.
     ``by_word`` is for tokenizers that drop white space, see :class:`Encoder`.
+    With ``share_words`` a worker process keeps its remembered words for its next
+    tasks.  That is faster, but holds some 150 MB a process after the job; without
+    it, other Python stages in the same executors get that memory back.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -127,7 +132,8 @@ def write_tokens(
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, part, start = encoder(definition, by_word).encode, TaskContext.get().partitionId(), 0
+        encode_texts = (encoder if share_words else Encoder)(definition, by_word).encode
+        part, start = TaskContext.get().partitionId(), 0
         docs, ids, n_ids = [], [], 0
 
         def chunk() -> pa.RecordBatch:

@@ -39,7 +39,7 @@ def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Write token files, and return each document's place in them."""
-    return stored_tokens(spark, documents)
+    return stored_tokens(spark, documents, share_words=False)  # other stages need the workers' memory
 
 
 STAGES = [
