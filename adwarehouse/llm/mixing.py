@@ -4,7 +4,8 @@ Words are summed per source, and each source's weight gives it a share of the
 budget.  A source's repetition rate is its target over its size.  Each document
 is emitted ``floor(rate)`` times, plus once more with a probability equal to the
 rate's fraction.  That last draw hashes the document's id with a seed, so a
-rerun or a retried task draws the same.
+rerun or a retried task draws the same.  Each source takes, of several seeds, the
+one whose draws come nearest to its target, which matters for small sources.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adwarehouse.llm.text import small_side, text_of, word_count
+from adwarehouse.llm.text import materialize, small_side, text_of, word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
+#: Seeds that each source chooses from.
+SEEDS = 32
 
 
 def source_targets(
@@ -47,9 +50,31 @@ def source_targets(
     return levels.select("source", "source_size", F.least("_full", level * F.col("_weight")).alias("target"))
 
 
-def _draw(seed: int, doc_id: str) -> Column:
-    """A number in [0, 1) that only the seed and the document's id decide."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+def _copies(rate: Column, seed: Column, doc_id: Column) -> Column:
+    """The whole part of ``rate``, plus one if the number in [0, 1) that seed and id give is below its fraction."""
+    drawn = F.pmod(F.xxhash64(seed, doc_id), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")
+
+
+def nearest_seeds(sizes: DataFrame, targets: DataFrame, seed: int, seeds: int = SEEDS) -> DataFrame:
+    """``targets`` with each source's ``rate`` and the ``seed`` whose draws come nearest to its target.
+
+    ``sizes`` has ``source, id, size`` per document.  The seeds are ``seed`` and
+    those after it; of equally near ones the smallest is taken.
+    """
+    rated = targets.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+    tried = F.explode(F.sequence(F.lit(seed), F.lit(seed + seeds - 1)))
+    by_source = rated.select(F.col("source").alias("_source"), "rate", "target")
+    taken = (
+        sizes.join(by_source, F.col("source").eqNullSafe(F.col("_source")))
+        .select("source", "id", "size", "rate", "target", tried.alias("seed"))
+        .groupBy("source", "target", "seed")
+        .agg(F.sum(_copies(F.col("rate"), F.col("seed"), F.col("id")) * F.col("size")).alias("_taken"))
+    )
+    chosen = taken.groupBy(F.col("source").alias("_source")).agg(
+        F.min(F.struct(F.abs(F.col("_taken") - F.col("target")), "seed"))["seed"].alias("seed")
+    )
+    return rated.join(chosen, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
 def plan_mixture(
@@ -75,13 +100,12 @@ def plan_mixture(
         F.col(doc_id).alias("_id"),
         word_count(text_of(text)).alias("size"),
     )
-    targets = small_side(source_targets(sized.select("source", "size"), weights, budget, max_repeat))
-    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    extra = (_draw(seed, "_id") < F.col("_rate") - F.floor("_rate")).cast("long")
-    return (
-        sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_rate", rate)
-        .select("document", "size", "source_size", "target", (F.floor("_rate") + extra).alias("copies"))
+    sizes = materialize(sized.select("source", F.col("_id").alias("id"), "size"))
+    targets = small_side(source_targets(sizes, weights, budget, max_repeat))
+    planned = small_side(nearest_seeds(sizes, targets, seed).withColumnRenamed("source", "_source"))
+    copies = _copies(F.col("rate"), F.col("seed"), F.col("_id"))
+    return sized.join(planned, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "document", "size", "source_size", "target", copies.alias("copies")
     )
 
 

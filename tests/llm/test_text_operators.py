@@ -127,12 +127,18 @@ def test_mixture_reaches_its_targets(spark):
     # Weights 5, 2, 1: "a" fills up at twice its size, and the others share the rest two to one.
     assert sources["a"]["target"] == 24000 and sources["b"]["target"] == pytest.approx(20000) and sources[None]["target"] == pytest.approx(10000)
     taken = {r["s"]: r["t"] for r in plan.groupBy(F.col("document.source").alias("s")).agg(F.sum(F.expr("copies * size")).alias("t")).collect()}
-    assert all(abs(taken[s] - r["target"]) < 0.15 * r["target"] for s, r in sources.items()) and sum(taken.values()) < 2 * total
+    assert all(abs(taken[s] - r["target"]) < 0.02 * r["target"] for s, r in sources.items()) and sum(taken.values()) < 2 * total
     mixed = mix_sources(docs)
     assert mixed.columns == docs.columns and sorted(mixed.collect(), key=str) == sorted(mix_sources(docs).collect(), key=str)
     assert mix_sources(docs.where("false")).count() == 0 and mix_sources(docs.where("text is null")).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    docs = documents(spark, [prose(i, 20 + 7 * (i % 30)) for i in range(120)], ["a", "b", "c", None])
+    plan = plan_mixture(docs).groupBy("document.source", "target").agg(F.sum(F.expr("copies * size")).alias("taken"))
+    assert all(abs(r["taken"] - r["target"]) < 0.03 * r["target"] for r in plan.collect())
+
+
 # Quality
 
 
