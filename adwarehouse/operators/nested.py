@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adwarehouse.operators.skew import split_join
+from adwarehouse.operators.skew import piece_count, split_join
 
 
 def _others(df: DataFrame, key: str) -> list[str]:
@@ -41,12 +41,12 @@ def nest_join(
     The right side is grouped by key first (one list per key), then left-joined,
     so the left row count is unchanged and a key's list is built once however
     many left rows share it.  Elements are records of the right's non-key
-    columns, one per matching right row, repeats kept, sorted by value.
+    columns, one per matching right row, repeats kept, in any order.
     ``split`` spreads hot left keys over several tasks.
     """
     cols = _others(right, key)
     elem = _payload_type(right, cols)
-    bags = right.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(into))
+    bags = right.groupBy(key).agg(F.collect_list(F.struct(*cols)).alias(into))
     if broadcast_right:
         joined = left.join(F.broadcast(bags), key, "left")
     else:
@@ -85,12 +85,17 @@ def cogroup(
     right_name: str,
     left_count: str,
     right_count: str,
+    split: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per key of either side with both sides' bags of rows.
 
+    With ``split``, the bags of a hot key are spread over that many rows, which a
+    ``part`` column after the key numbers; other keys have part 0 alone.  Each row
+    of either side is in one part, and the counts are those of the part.
+
     Both sides are tagged and grouped in a single shuffle; ``collect_list``
     skips the other side's nulls, so a side without the key has an empty list.
-    Lists are sorted by value so equal inputs give equal rows.
+    Lists are bags, in any order.
     """
     lcols, rcols = _others(left, key), _others(right, key)
     ltype, rtype = _payload_type(left, lcols), _payload_type(right, rcols)
@@ -99,12 +104,16 @@ def cogroup(
     ).unionByName(
         right.select(key, F.lit(None).cast(ltype).alias("_l"), F.struct(*rcols).alias("_r"))
     )
-    grouped = tagged.groupBy(key).agg(
-        F.array_sort(F.collect_list("_l")).alias(left_name),
-        F.array_sort(F.collect_list("_r")).alias(right_name),
+    keys = [key]
+    if split is not None:
+        tagged = tagged.withColumn("part", F.pmod(F.xxhash64("_l", "_r"), piece_count(key, split)))
+        keys.append("part")
+    grouped = tagged.groupBy(*keys).agg(
+        F.collect_list("_l").alias(left_name),
+        F.collect_list("_r").alias(right_name),
     )
     return grouped.select(
-        key,
+        *keys,
         left_name,
         right_name,
         F.size(left_name).cast("bigint").alias(left_count),

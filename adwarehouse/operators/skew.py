@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adwarehouse.operators.heavy_hitters import key_shares
+
 PIECE = "_piece"
 
 
@@ -39,6 +41,20 @@ def pieces_for(shares: dict[str, float], partitions: int) -> dict[str, int]:
     return out
 
 
+def piece_count(key: str, pieces: dict[str, int]) -> Column:
+    """The number of pieces of each row's key, 1 for keys that are not split."""
+    if not pieces:
+        return F.lit(1).cast("long")
+    table = F.create_map(*[x for k, n in pieces.items() for x in (F.lit(k), F.lit(n))])
+    return F.coalesce(F.try_element_at(table, F.col(key)), F.lit(1)).cast("long")
+
+
+def measured_pieces(spark: SparkSession, df: DataFrame, keys: tuple[str, ...]) -> dict[str, dict[str, int]]:
+    """Per column in ``keys`` its hot values and their pieces, from one pass over ``df``."""
+    partitions = target_partitions(spark)
+    return {k: pieces_for(shares, partitions) for k, shares in key_shares(df, keys, max(16, partitions)).items()}
+
+
 def split_join(left: DataFrame, right: DataFrame, on: list[str], key: str, pieces: dict[str, int], how: str = "inner") -> DataFrame:
     """``left.join(right, on, how)`` with the hot values of ``key`` split into pieces.
 
@@ -49,9 +65,8 @@ def split_join(left: DataFrame, right: DataFrame, on: list[str], key: str, piece
         return left.join(right, on, how)
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"cannot split hot keys of a {how} join")
-    table = F.create_map(*[x for k, n in pieces.items() for x in (F.lit(k), F.lit(n))])
-    count = F.coalesce(F.try_element_at(table, F.col(key)), F.lit(1))
-    salted_left = left.withColumn(PIECE, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), count.cast("long")))
-    salted_right = right.withColumn(PIECE, F.explode(F.sequence(F.lit(0).cast("long"), (count - 1).cast("long"))))
+    count = piece_count(key, pieces)
+    salted_left = left.withColumn(PIECE, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), count))
+    salted_right = right.withColumn(PIECE, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     joined = salted_left.join(salted_right, [*on, PIECE], how)
     return joined.drop(PIECE)

@@ -1,15 +1,13 @@
 """Multi-day load into day partitions, resumable.
 
-All pending days are loaded by one job: the joins match on the feed day as
-well as the key, so every day shares the same two shuffles (or broadcasts).
-The check pass also sketches the heaviest ad units and users, and shuffle
-joins split those keys over several tasks.
-The job writes with dynamic partition overwrite, which replaces exactly the
-partitions it writes.  After it commits, the loaded days are appended to a
-manifest (``_loaded_days``, ignored by readers of the table).  A rerun skips
-days in the manifest and reloads any other day from scratch, so a stop at any
-point leaves no day twice and, after the rerun, none missing.  A day with a
-short line in any feed is reported as failed and not loaded.
+One check pass over all feeds measures every day and sketches its heaviest ad
+units and users, which shuffle joins split over several tasks.  Then each
+pending day is joined on its own and replaces its partition.  Once that is
+written, the day is appended to a manifest (``_loaded_days``, ignored by readers
+of the table).  A rerun skips days in the manifest and reloads any other day
+from scratch, so a stop costs at most the day under way, leaves no day twice
+and, after the rerun, none missing.  A day with a short line in any feed is
+reported as failed and not loaded.
 """
 
 from __future__ import annotations
@@ -83,18 +81,22 @@ def _check_days(lines: dict[str, DataFrame], top: int) -> list:
     )
 
 
-def _hot_shares(checks: list, days: list[str], column: str) -> dict[str, float]:
-    """Estimated share of impression lines per hot key over ``days``."""
-    counts: dict[str, int] = {}
-    total = 0
-    for r in checks:
-        if r["feed"] != "impressions" or r["feed_day"] not in days:
-            continue
-        total += int(r["lines"])
-        for e in r[column] or []:
-            if e["item"] is not None:
-                counts[e["item"]] = counts.get(e["item"], 0) + int(e["count"])
-    return {k: n / total for k, n in counts.items()} if total else {}
+def _day_rows(lines: dict[str, DataFrame], day: str, checks: dict, cap: int, partitions: int) -> DataFrame:
+    """The warehouse rows of one day; ``checks`` has what the check pass found, by feed and day."""
+
+    def small(feed: str) -> bool:
+        found = checks.get((feed, day))
+        return found is None or FeedStats(found["lines"], 0, found["bytes"], len(FEEDS[feed])).estimated_bytes() <= cap
+
+    def pieces(column: str) -> dict[str, int]:
+        found = checks["impressions", day]
+        return pieces_for({e["item"]: e["count"] / found["lines"] for e in found[column] or []}, partitions)
+
+    parsed = {feed: parse_lines(df.where(F.col("feed_day") == day), FEEDS[feed], FEED_SEP) for feed, df in lines.items()}
+    return enrich_impressions(
+        parsed["impressions"], parsed["ads"], parsed["users"], small("ads"), small("users"),
+        split_ads=pieces("_hot_ads"), split_users=pieces("_hot_users"),
+    )
 
 
 def loaded_days(spark: SparkSession, target: str) -> set[str]:
@@ -132,49 +134,14 @@ def backfill_warehouse(
     done = loaded_days(spark, target)
     report.already_loaded = [d for d in wanted if d in done and d not in short]
     pending = [d for d in wanted if d not in done and d not in short]
-    if not pending:
-        return report
 
     cap = broadcast_limit(spark, limit)
-    measured = {
-        feed: FeedStats(
-            lines=sum(int(r["lines"]) for r in checks if r["feed"] == feed and r["feed_day"] in pending),
-            short=0,
-            value_bytes=sum(int(r["bytes"] or 0) for r in checks if r["feed"] == feed and r["feed_day"] in pending),
-            columns=len(FEEDS[feed]),
-        )
-        for feed in ("ads", "users")
-    }
-    on_days = F.col("feed_day").isin(pending)
-    parsed = {
-        feed: parse_lines(df.where(on_days), FEEDS[feed], FEED_SEP, keep=("feed_day",)) for feed, df in lines.items()
-    }
-    rows = enrich_impressions(
-        parsed["impressions"],
-        parsed["ads"],
-        parsed["users"],
-        0 <= measured["ads"].estimated_bytes() <= cap,
-        0 <= measured["users"].estimated_bytes() <= cap,
-        by=("feed_day",),
-        split_ads=pieces_for(_hot_shares(checks, pending, "_hot_ads"), partitions),
-        split_users=pieces_for(_hot_shares(checks, pending, "_hot_users"), partitions),
-    )
-    # What a stopped run left of a day goes first: the load itself replaces only days that have rows.
+    found = {(r["feed"], r["feed_day"]): r for r in checks}
     for day in pending:
-        if path_exists(spark, f"{target}/feed_day={day}"):
-            spark.createDataFrame([], WAREHOUSE.schema).write.mode("overwrite").parquet(f"{target}/feed_day={day}")
-    (
-        rows.select(*WAREHOUSE.columns, "feed_day")
-        .hint("rebalance", "feed_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_day")
-        .parquet(target)
-    )
-    spark.createDataFrame([(d,) for d in pending], "feed_day string").coalesce(1).write.mode("append").parquet(
-        f"{target}/{MANIFEST}"
-    )
-    report.loaded = pending
+        rows = _day_rows(lines, day, found, cap, partitions)
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{target}/feed_day={day}")
+        spark.createDataFrame([(day,)], "feed_day string").coalesce(1).write.mode("append").parquet(f"{target}/{MANIFEST}")
+        report.loaded.append(day)
     return report
 
 

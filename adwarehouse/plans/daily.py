@@ -93,6 +93,14 @@ def cogroup_by_key(spark: SparkSession, tables_dir: str, day: str | None = None)
     return cogroup(d.impressions, d.ads, ADS.key, "impressions", "ads", "n_impressions", "n_ads")
 
 
+def cogroup_by_key_in_parts(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Like :func:`cogroup_by_key`, with the bags of a hot ad unit spread over several rows."""
+    d = load_day(spark, tables_dir, day, IMPRESSIONS_AND_ADS)
+    return cogroup(
+        d.impressions, d.ads, ADS.key, "impressions", "ads", "n_impressions", "n_ads", split=d.pieces("AdUnitID")
+    )
+
+
 def cogroup_by_user(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Per user, the bag of first-join rows and the bag of user rows."""
     d = load_day(spark, tables_dir, day, ALL_FEEDS)

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adwarehouse.operators.heavy_hitters import key_shares
 from adwarehouse.operators.joins import enrich_impressions, with_ads
-from adwarehouse.operators.skew import pieces_for, target_partitions
+from adwarehouse.operators.skew import measured_pieces
 from adwarehouse.plans.day import FEED_FILES, Day, load_day, load_folder
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS
 from adwarehouse.sinks.tables import overwrite_partition, overwrite_table, overwrite_tables
@@ -62,14 +61,13 @@ def warehouse_from_tables(
     finds the hot ad units and users, which the joins split over several tasks.
     """
     impressions = read_table(spark, impressions_table, IMPRESSIONS)
-    partitions = target_partitions(spark)
-    hot = key_shares(impressions, ("AdUnitID", "UserID"), max(16, partitions))
+    hot = measured_pieces(spark, impressions, ("AdUnitID", "UserID"))
     return enrich_impressions(
         impressions,
         read_table(spark, ads_table, ADS),
         read_table(spark, users_table, USERS),
-        split_ads=pieces_for(hot["AdUnitID"], partitions),
-        split_users=pieces_for(hot["UserID"], partitions),
+        split_ads=hot["AdUnitID"],
+        split_users=hot["UserID"],
     )
 
 

@@ -11,8 +11,8 @@ from adwarehouse.operators.joins import with_ads, with_users
 from adwarehouse.schemas import FEED_SEP, IMPRESSIONS, WAREHOUSE, Layout
 from adwarehouse.sources.feeds import parse_lines
 
-# The dated folder a landed file sits in.
-_DAY_OF_PATH = r"/([^/]+)/[^/]+$"
+# The dated folder a landed file sits in: ``20260302`` or ``feed_day=20260302``.
+_DAY_OF_PATH = r"/(?:feed_day=)?([^/]+)/[^/]+$"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,8 +91,7 @@ def start_enrich_stream(
     same two inner joins as the batch load; short impression lines are
     rejects and never reach the joins.  Hot keys stay hot from day to day, so
     ``split_ads`` and ``split_users`` can come from an earlier sketch (for
-    example :func:`adwarehouse.operators.heavy_hitters.heavy_hitters` with
-    :func:`adwarehouse.operators.skew.pieces_for`).
+    example :func:`adwarehouse.operators.skew.measured_pieces`).
     """
     good, bad = _split(read_landing(spark, landing_dir, max_files_per_trigger), IMPRESSIONS, FEED_SEP)
     carry = ("feed_day",)

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+
+from adwarehouse.plans import backfill
 from adwarehouse.plans.backfill import backfill_warehouse, read_backfilled
 from tests.helpers import bag
 
@@ -59,3 +62,29 @@ def test_backfill_reloads_a_day_left_half_written(spark, scratch):
     ).write.parquet(f"{target}/feed_day=d2")
     backfill_warehouse(spark, feeds(spark), target)
     assert bag(read_backfilled(spark, target).collect()) == EXPECTED
+
+
+def test_backfill_keeps_the_days_before_a_stop(spark, scratch, monkeypatch):
+    target, day_rows = f"{scratch}/wh", backfill._day_rows
+
+    def stop_at_second(lines, day, *rest):
+        if day == "d2":
+            raise RuntimeError("stopped")
+        return day_rows(lines, day, *rest)
+
+    monkeypatch.setattr(backfill, "_day_rows", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill_warehouse(spark, feeds(spark), target)
+    monkeypatch.undo()
+    report = backfill_warehouse(spark, feeds(spark), target)
+    assert report.already_loaded == ["d1"] and report.loaded == ["d2"]
+    assert bag(read_backfilled(spark, target).collect()) == EXPECTED
+
+
+def test_backfill_clears_a_stale_day_without_rows_and_reports_all_damaged_days(spark, scratch):
+    lines = feeds(spark) | {"ads": day_lines(spark, {"d1": ["a7,c,p"], "d2": ["a7,c,p"]})}
+    spark.createDataFrame([("junk",)], "UserID string").write.parquet(f"{scratch}/wh/feed_day=d1")
+    backfill_warehouse(spark, lines, f"{scratch}/wh", days=["d1"])
+    assert read_backfilled(spark, f"{scratch}/wh").count() == 0
+    report = backfill_warehouse(spark, feeds(spark), f"{scratch}/none", days=["d3"])
+    assert report.failed == {"d3": 1} and read_backfilled(spark, f"{scratch}/none").count() == 0

@@ -56,7 +56,7 @@ def test_nested_join_keeps_every_left_row(spark, scratch):
     d = golden(spark, scratch)
     nested = nest_join(d.impressions, d.ads, "AdUnitID", "ads")
     assert nested.count() == len(d.impressions.collect())
-    by_time = {r["GfpActivityAdEventTIme"]: [tuple(x) for x in r["ads"]] for r in nested.collect()}
+    by_time = {r["GfpActivityAdEventTIme"]: sorted(tuple(x) for x in r["ads"]) for r in nested.collect()}
     assert by_time["t2"] == [("c2", "pubB"), ("c3", "pubC")]
     assert by_time["t3"] == [] and by_time["t6"] == []
     assert nested.schema["ads"].dataType.elementType.names == ["ContentID", "Publisher"]
@@ -78,6 +78,18 @@ def test_cogroup_bags(spark, scratch):
     assert (rows["a3"]["ni"], rows["a3"]["na"]) == (1, 0) and rows["a3"]["a"] == []
 
 
+def test_cogroup_parts_hold_every_row_once(spark):
+    imp = spark.createDataFrame([("a1", f"u{i}", "k", "t") for i in range(200)] + [("a2", "u", "k", "t")] * 2, IMPRESSIONS.schema)
+    ads = spark.createDataFrame([("a1", "c1", "p1"), ("a9", "c9", "p9")], ADS.schema)
+    parts = cogroup(imp, ads, "AdUnitID", "i", "a", "ni", "na", split={"a1": 4})
+    rows = parts.collect()
+    assert parts.columns == ["AdUnitID", "part", "i", "a", "ni", "na"]
+    assert sorted((r["AdUnitID"], r["part"]) for r in rows) == [("a1", 0), ("a1", 1), ("a1", 2), ("a1", 3), ("a2", 0), ("a9", 0)]
+    assert max(r["ni"] for r in rows) < 100
+    assert bag((r["AdUnitID"], *x) for r in rows for x in r["i"]) == bag(map(tuple, imp.collect()))
+    assert bag((r["AdUnitID"], *x) for r in rows for x in r["a"]) == bag(map(tuple, ads.collect()))
+
+
 def test_key_by(spark, scratch):
     d = golden(spark, scratch)
     keyed = key_by(with_ads(d.impressions, d.ads), "UserID")

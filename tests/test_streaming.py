@@ -106,3 +106,18 @@ def test_enrich_stream_equals_batch_join(spark, scratch, split):
     assert bag(got.collect()) == bag(expected)
     rejects = read_sink(spark, f"{scratch}/sink", "rejects").select("value").collect()
     assert sorted(r["value"] for r in rejects) == ["", "a1,u1", "a1,u2,,"]
+
+
+def test_enrich_restart_reads_only_new_files(spark, scratch):
+    ads = spark.createDataFrame([("a1", "c1", "p1"), ("a1", "c2", "p2")], ADS.schema)
+    users = spark.createDataFrame([("u1", "iOS", "1")], USERS.schema)
+    expected = []
+    for nth, folder in enumerate(["20260302", "feed_day=20260303"]):
+        os.makedirs(f"{scratch}/landing/{folder}")
+        write_text(f"{scratch}/landing/{folder}/part.txt", [f"a1,u1,k{nth},t", "a1,u1"])
+        expected += [(folder[-8:], "u1", "a1", f"k{nth}", "t", c, p, "iOS", "1") for c, p in [("c1", "p1"), ("c2", "p2")]]
+        start_enrich_stream(
+            spark, f"{scratch}/landing", ads, users, f"{scratch}/sink", f"{scratch}/ck", split_ads={"a1": 2}
+        ).awaitTermination()
+        assert bag(read_sink(spark, f"{scratch}/sink").select("feed_day", *WAREHOUSE.columns).collect()) == bag(expected)
+        assert read_sink(spark, f"{scratch}/sink", "rejects").count() == nth + 1
