@@ -26,9 +26,13 @@ MIN_ASSIGNED, MIN_ACCESS_KEY = 12, 18
 
 #: Words that announce a credential, also outside assignments in code.
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "login")
+#: The credential word may be part of a longer name, such as DB_PASSWORD or clientSecret, but not of compass or author.
+#: A match takes the whole name even without a value behind it, so that long names are read once.
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|private[_-]?key|credentials?|auth|login))\b"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?([^\s"'<>,;]{6,})|(?ai:\bbearer)\x20([^\s"'<>,;]{6,})"""
+    r"""(?ai:(?:(?<!com)(?<!sur)(?<!tres)(?<!by)pass(?!age|eng|ing|ion|iv|port)|pwd|secret(?!ar)|token"""
+    r"""|(?:api|private|access|encryption|signing)[_-]?key|credential|auth(?!or(?!i[sz]))|login)[a-z0-9_-]*+)"""
+    r"""(?:["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?(?ai:(?:basic|bearer)\x20)?([^\s"'<>,;]{6,}))?"""
+    r"""|(?ai:\bbearer)\x20([^\s"'<>,;]{6,})"""
 )
 #: Values that take at least ten to this power guesses are secrets.
 MIN_GUESSES = 9.0
@@ -108,7 +112,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def _with_guessed(text: str, spans: list) -> list:
     merged, i, taken = [], 0, 0
     for match in CONTEXT.finditer(text):
-        start, end = match.span(1 if match[1] else 2)
+        if not match.lastindex:
+            continue
+        start, end = match.span(match.lastindex)
         while i < len(spans) and spans[i][1] < end:
             taken = max(taken, spans[i][2])
             merged.append(spans[i])

@@ -194,6 +194,16 @@ def test_secrets_by_format_and_by_guesses(spark):
     assert secrets.guess_cost("aaaaaaaaaa") < secrets.guess_cost("qwerty2024") < secrets.guess_cost("x9$kQ!2vLp")
 
 
+def test_credential_words_inside_longer_names():
+    # Names and values are made up for this test.
+    for name in ("DB_PASSWORD=", "client_secret: ", "secret_key = '", '"access_token": "', "PGPASSWORD=", "dbPass=", "API_KEY_2=", "Authorization: Bearer "):
+        for value in ("Tr0ub4dor&3", "q7Zx2pL9", "x9$kQ!2vLp"):
+            at = len(name)
+            assert secrets.find_secrets(f"{name}{value}") == [("guess", at, at + len(value))], (name, value)
+    for text in ("Author: J.R.Q.Vexler-42", "the compass is x9$kQ!2vLp", "passengers: x9$kQ!2vLp", "token" * 50_000):
+        assert secrets.find_secrets(text) == []
+
+
 # Token files
 
 
