@@ -17,7 +17,7 @@ from adwarehouse.llm.near_duplicates import duplicate_groups
 from adwarehouse.llm.personal_data import KINDS, STRICT, find_personal_data, labelled_candidates, train_span_model
 from adwarehouse.llm.quality import judge_documents
 from adwarehouse.llm.secrets import BASE_KINDS as SECRET_KINDS
-from adwarehouse.llm.secrets import secret_spans
+from adwarehouse.llm.secrets import secret_spans, word_ranks
 from adwarehouse.llm.sharding import place_documents, stored_size, write_shards
 from adwarehouse.llm.tokens import read_tokens, write_tokens
 from adwarehouse.llm.urls import judge_urls
@@ -71,7 +71,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document: counts by kind, a digest of the fixed formats, and all spans."""
-    found = _documents(spark, folder).select("doc_id", secret_spans("text").alias("found"))
+    documents = _documents(spark, folder)
+    ranks = spark.sparkContext.broadcast(word_ranks(documents))
+    found = documents.select("doc_id", secret_spans("text", ranks).alias("found"))
     counts = [_count(F.col("found.kind"), k).alias(f"n_{k}") for k in SECRET_KINDS]
     base = F.filter("found", lambda s: s["kind"].isin(*SECRET_KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))

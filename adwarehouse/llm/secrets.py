@@ -4,7 +4,9 @@ Fixed formats find assigned credentials, access keys and hexadecimal keys.
 Beyond these, any value behind a credential word is weighed by how many guesses
 an attacker needs who tries words, dates, repeats and keyboard walks before
 brute force.  The cheapest way to build the value from such segments gives the
-number of guesses, found by dynamic programming over its prefixes.
+number of guesses, found by dynamic programming over its prefixes.  Words cost
+by their rank among the words of all documents, so that ordinary prose such as
+"the password is case-sensitive" stays cheap.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ import re
 from math import log10
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: In this order spans with the same start are listed.
@@ -46,24 +49,43 @@ COMMON_WORDS = (
     "example", "token", "value", "your", "here", "none", "null", "true", "false", "string",
 )
 RANKS = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
+#: Words of the documents that are ranked. A rarer word costs hardly less than its letters do.
+VOCABULARY = 50_000
+#: A word or compound that stands alone. What follows "is", a colon or an equals sign may be a secret, which must not make itself common.
+WORD = r"""(?<!\S)(?<![:=]\s)(?<!\bis\s)["'(]*+(\p{L}++(?:[-'’]\p{L}++)*+)["').,;:!?]*+(?!\S)"""
+#: Marks that join words. Between two letters, one of them is soon guessed.
+JOINERS = "-_.’"
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "qazwsxedcrfvtgbyhnujm")
 WALKS += tuple(w[::-1] for w in WALKS)
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d[-/.]?[0-3]\d)?|[0-3]\d[-/.]?[01]\d[-/.]?(?:19|20)\d\d")
 LONGEST_SEGMENT = 24
 
 
+def word_ranks(documents: DataFrame, text: str = "text", size: int = VOCABULARY) -> dict[str, int]:
+    """Ranks from 1 of the ``size`` most frequent words of all texts, and of :data:`COMMON_WORDS`.
+
+    A compound such as "well-known" counts as a word, and so do its parts.
+    """
+    found = documents.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(1))).alias("word")).groupBy("word").count()
+    parts = F.array_distinct(F.concat(F.array("word"), F.split("word", "[-'’]")))
+    words = found.select(F.explode(parts).alias("word"), "count").where(F.char_length("word").between(2, LONGEST_SEGMENT))
+    ranked = words.groupBy("word").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
+    ranks = {row["word"]: i + 1 for i, row in enumerate(ranked)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANKS.items()}
+
+
 def _brute_force(char: str) -> float:
     """Powers of ten of guesses for one character."""
     return 1.0 if char.isdigit() else log10(26) if char.isalpha() else log10(33)
 
 
-def _segment(part: str) -> float | None:
+def _segment(part: str, ranks: dict[str, int]) -> float | None:
     """Powers of ten of guesses for a word, date, repeat or keyboard walk; null if it is none."""
     low = part.lower()
     case = 0.0 if part == low else log10(2) if part[0] != low[0] and part[1:] == low[1:] else 1.0
     found = []
-    if low in RANKS:
-        found.append(log10(RANKS[low] + 1) + case)
+    if low in ranks:
+        found.append(log10(ranks[low] + 1) + case)
     if len(part) >= 4 and DATE.fullmatch(part):
         found.append(2.1 if len(part) == 4 else 4.9)
     if len(part) >= 3:
@@ -76,16 +98,17 @@ def _segment(part: str) -> float | None:
     return min(found, default=None)
 
 
-def guess_cost(value: str, enough: float = float("inf")) -> float:
+def guess_cost(value: str, enough: float = float("inf"), ranks: dict[str, int] = RANKS) -> float:
     """Powers of ten of guesses that the cheapest segmentation of ``value`` takes.
 
     Stops early with a lower bound once no way to go on can cost less than ``enough``.
     """
     best = [0.0]
     for end in range(1, len(value) + 1):
-        cheapest = best[end - 1] + _brute_force(value[end - 1])
-        for start in range(max(0, end - LONGEST_SEGMENT), end - 2):
-            if best[start] < cheapest and (cost := _segment(value[start:end])) is not None:
+        joins = value[end - 1] in JOINERS and value[max(0, end - 2)].isalpha() and value[end : end + 1].isalpha()
+        cheapest = best[end - 1] + (log10(len(JOINERS)) if joins else _brute_force(value[end - 1]))
+        for start in range(max(0, end - LONGEST_SEGMENT), end - 1):
+            if best[start] < cheapest and (cost := _segment(value[start:end], ranks)) is not None:
                 cheapest = min(cheapest, best[start] + cost)
         best.append(cheapest)
         if end >= LONGEST_SEGMENT and min(best[-LONGEST_SEGMENT:]) >= enough:
@@ -93,7 +116,7 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
     return best[-1]
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int]]:
     """All secrets of a text as ``(kind, start, end)``: fixed formats, then ``guess`` spans that overlap none."""
     if not text:
         return []
@@ -105,11 +128,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX_KEY.finditer(text)]
     spans.sort(key=lambda s: (s[1], BASE_KINDS.index(s[0])))
     if any(word in lowered for word in CONTEXT_WORDS):
-        spans = _with_guessed(text, spans)
+        spans = _with_guessed(text, spans, ranks)
     return spans
 
 
-def _with_guessed(text: str, spans: list) -> list:
+def _with_guessed(text: str, spans: list, ranks: dict[str, int]) -> list:
     merged, i, taken = [], 0, 0
     for match in CONTEXT.finditer(text):
         if not match.lastindex:
@@ -121,23 +144,25 @@ def _with_guessed(text: str, spans: list) -> list:
             i += 1
         value = text[start:end].rstrip(".!?)")
         mixed = not value.isalpha() and len(value) >= 6
-        if taken <= start and mixed and guess_cost(value, MIN_GUESSES) >= MIN_GUESSES:
+        if taken <= start and mixed and guess_cost(value, MIN_GUESSES, ranks) >= MIN_GUESSES:
             merged.append(("guess", start, start + len(value)))
     return merged + spans[i:]
 
 
-def _find_all(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t)] for t in texts], dtype=object)
-
-
-def secret_spans(text: str) -> Column:
+def secret_spans(text: str, ranks: Broadcast | None = None) -> Column:
     """Secrets of a text column: an array of ``kind, start, end``, by start.
 
     ``start`` and ``end`` count code points, ``end`` exclusive.  Kinds are
     ``assign``, ``access``, ``hex`` and ``guess``; the first three may overlap
-    each other.  A null or empty text has none.
+    each other.  A null or empty text has none.  ``ranks`` is the broadcast
+    result of :func:`word_ranks`; without it only :data:`COMMON_WORDS` are words.
     """
-    return F.pandas_udf(_find_all, "array<struct<kind: string, start: int, end: int>>")(F.col(text))
+
+    def find_all(texts: pd.Series) -> pd.Series:
+        known = RANKS if ranks is None else ranks.value
+        return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t, known)] for t in texts], dtype=object)
+
+    return F.pandas_udf(find_all, "array<struct<kind: string, start: int, end: int>>")(F.col(text))
 
 
 def redact(text: str, spans: str, mark: str = "[secret]") -> Column:

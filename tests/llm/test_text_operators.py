@@ -204,6 +204,22 @@ def test_credential_words_inside_longer_names():
         assert secrets.find_secrets(text) == []
 
 
+def test_prose_behind_credential_words_is_no_secret(spark):
+    # The last two texts hold secrets made up for this test.
+    texts = [
+        "The case is closed, and sensitive people like well known, state-of-the-art and user friendly things; this one is defined.",
+        "Defined by the user.", "the password is case-sensitive", "the secret is well-known.", "our login is state-of-the-art",
+        "auth: user-defined", "the password is kXqzWplm-RtYvbn", "secret: well-x9$kQ!2v",
+    ]
+    docs = documents(spark, texts)
+    ranks = secrets.word_ranks(docs)
+    assert {"sensitive", "well", "state-of-the-art", "art", "password"} <= set(ranks) and not {"kxqzwplm", "case-sensitive"} & set(ranks)
+    assert len(secrets.word_ranks(docs, size=1)) <= len(secrets.COMMON_WORDS) + 1
+    spans = secrets.secret_spans("text", spark.sparkContext.broadcast(ranks))
+    found = {r["doc_id"]: [s["kind"] for s in r["s"]] for r in docs.select("doc_id", spans.alias("s")).collect()}
+    assert found == {i: ["guess"] if i > 5 else [] for i in range(8)}
+
+
 # Token files
 
 
