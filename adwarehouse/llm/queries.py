@@ -18,7 +18,7 @@ from adwarehouse.llm.personal_data import KINDS, STRICT, find_personal_data, lab
 from adwarehouse.llm.quality import judge_documents
 from adwarehouse.llm.secrets import BASE_KINDS as SECRET_KINDS
 from adwarehouse.llm.secrets import secret_spans, word_ranks
-from adwarehouse.llm.sharding import place_documents, stored_size, write_shards
+from adwarehouse.llm.sharding import place_documents, reshard, stored_size, write_shards
 from adwarehouse.llm.tokens import read_tokens, write_tokens
 from adwarehouse.llm.urls import judge_urls
 from adwarehouse.session import new_folder
@@ -117,10 +117,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 16 shards of nearly equal bytes, as read back from the shards' files."""
+    """All documents stored in 16 shards by their ids, and then levelled to nearly equal bytes."""
     written = new_folder(spark, "shards")
-    write_shards(place_documents(_documents(spark, folder), shards=16), written)
-    stored = spark.read.parquet(written)
+    write_shards(place_documents(_documents(spark, folder), shards=16, level=False), written)
+    stored = reshard(spark, written, shards=16)
     text = F.coalesce("document.text", F.lit(""))
     return stored.select(
         "document.doc_id", stored_size("document.text").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),

@@ -1,15 +1,17 @@
 """Resharding documents to equal sizes while moving the fewest bytes.
 
 Documents lie in blocks, and each block belongs to a shard.  Moving a byte costs
-one, leaving it costs nothing.  In that flow problem the cheapest solution keeps
-in every shard what fits its capacity, and sends only surpluses to shards with
-room.  Whole blocks travel, so the plan needs the blocks' sizes alone: at most
-``shards * blocks_per_shard`` numbers, whatever the number of documents.
+one, leaving it costs nothing.  A minimum-cost flow over the shards says how much
+each one gives or takes, and whole blocks that come closest to it travel.  The
+plan needs the blocks' sizes alone: at most ``shards * blocks_per_shard``
+numbers, whatever the number of documents.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,39 +31,99 @@ class Transfer:
     size: int
 
 
+def cheapest_flow(arcs: list[tuple[int, int, int, int]], source: int, sink: int) -> list[int]:
+    """Flow on each arc ``(from, to, capacity, cost)`` of the largest flow with the least cost.
+
+    Sends as much as fits along the cheapest path that is left, until none is.
+    """
+    ends = [end for a, b, _, _ in arcs for end in (b, a)]  # each arc is followed by its way back
+    left = [room for _, _, capacity, _ in arcs for room in (capacity, 0)]
+    costs = [c for _, _, _, cost in arcs for c in (cost, -cost)]
+    leaving: dict[int, list[int]] = {}
+    for i, (a, b, _, _) in enumerate(arcs):
+        leaving.setdefault(a, []).append(2 * i)
+        leaving.setdefault(b, []).append(2 * i + 1)
+    while True:
+        cost, came, waiting = {source: 0}, {}, deque([source])
+        while waiting:
+            node = waiting.popleft()
+            for i in leaving.get(node, ()):
+                if left[i] and cost[node] + costs[i] < cost.get(ends[i], float("inf")):
+                    cost[ends[i]], came[ends[i]] = cost[node] + costs[i], i
+                    waiting.append(ends[i])
+        if sink not in came:
+            return left[1::2]
+        path, node = [], sink
+        while node != source:
+            path.append(came[node])
+            node = ends[came[node] ^ 1]
+        sent = min(left[i] for i in path)
+        for i in path:
+            left[i] -= sent
+            left[i ^ 1] += sent
+
+
 def plan_transfers(blocks: dict[int, tuple[int, int]], capacities: list[float]) -> list[Transfer]:
-    """The block moves that bring every shard near its capacity.
+    """The block moves that bring every shard near its capacity while moving the fewest bytes.
 
-    ``blocks`` maps a block to its shard and size.  Each step looks at the shard
-    furthest above its capacity and the one furthest below, and moves the block
-    whose size is closest to what the first must lose and the second can take.
-    It stops when no block brings these two closer to their capacities.
+    ``blocks`` maps a block to its shard and size.  In the flow, a shard's bytes
+    stay for nothing or travel at a cost of one.  For each amount that the flow
+    sends from one shard to another, blocks that fit into it go, the largest
+    first.  What whole blocks leave uneven is levelled with further
+    blocks of the giving shards, so that no other shard has to be rewritten.
     """
-    held: dict[int, dict[int, int]] = {s: {} for s in range(len(capacities))}
-    surplus = [-c for c in capacities]
-    home = {}
+    n = len(capacities)
+    source, hub, sink = n, n + 1, n + 2
+    held = [0] * n
+    for shard, size in blocks.values():
+        held[shard] += size
+    total = sum(held)
+    arcs = [(source, s, held[s], 0) for s in range(n)] + [(s, sink, ceil(c), 0) for s, c in enumerate(capacities)]
+    arcs += [(s, hub, total, 1) for s in range(n)] + [(hub, s, total, 0) for s in range(n)]
+    flow = cheapest_flow(arcs, source, sink)
+    gives, takes = flow[2 * n : 3 * n], flow[3 * n :]
+    travels: dict[int, dict[int, int]] = {s: {} for s in range(n)}
     for block, (shard, size) in blocks.items():
-        home[block] = shard
-        surplus[shard] += size
-        if size:
-            held[shard][block] = size
-    while True:
-        over = max(range(len(surplus)), key=surplus.__getitem__)
-        under = min(range(len(surplus)), key=surplus.__getitem__)
-        gap, wanted = surplus[over] - surplus[under], min(surplus[over], -surplus[under])
-        fitting = [(abs(size - wanted), block) for block, size in held[over].items() if size < gap]
-        if not fitting:
-            break
-        block = min(fitting)[1]
-        size = held[over].pop(block)
-        held[under][block] = size
-        surplus[over] -= size
-        surplus[under] += size
+        if size and gives[shard]:
+            travels[shard][block] = size
+    surplus = [h - c for h, c in zip(held, capacities)]
+
+    def move(block: int, old: int, new: int) -> None:
+        size = travels[new][block] = travels[old].pop(block)
+        surplus[old] -= size
+        surplus[new] += size
+
+    givers, takers = (sorted(range(n), key=amounts.__getitem__) for amounts in (gives, takes))
+    while givers and takers:
+        old, new = givers[-1], takers[-1]
+        amount = min(gives[old], takes[new])
+        gives[old] -= amount
+        takes[new] -= amount
+        for block, size in sorted(travels[old].items(), key=lambda b: -b[1]):
+            if size <= amount:
+                move(block, old, new)
+                amount -= size
+        if not gives[old]:
+            givers.pop()
+        if not takes[new]:
+            takers.pop()
+    levelled = False
+    while not levelled:
+        levelled = True
+        under = min(range(n), key=surplus.__getitem__)
+        for over in sorted(range(n), key=surplus.__getitem__, reverse=True):  # the fullest may hold one large block alone
+            gap, wanted = surplus[over] - surplus[under], min(surplus[over], -surplus[under])
+            wanted = wanted if wanted > 0 else gap / 2
+            fitting = [(abs(size - wanted), block) for block, size in travels[over].items() if size + 0.5 < gap]
+            if fitting:
+                move(min(fitting)[1], over, under)
+                levelled = False
+                break
     return [
-        Transfer(block, home[block], shard, size)
-        for shard, inside in held.items()
+        Transfer(block, blocks[block][0], shard, size)
+        for shard, inside in travels.items()
         for block, size in inside.items()
-        if home[block] != shard
+        if blocks[block][0] != shard
     ]
 
 
@@ -76,11 +138,12 @@ def place_documents(
     doc_id: str = "doc_id",
     text: str = "text",
     blocks_per_shard: int = BLOCKS_PER_SHARD,
+    level: bool = True,
 ) -> DataFrame:
-    """Documents with nearly equal bytes per shard: ``document, shard, slot``.
+    """New documents with nearly equal bytes per shard: ``document, shard, slot``.
 
     A document's id decides its block and so the shard that it arrives in; the
-    planned transfers then level the shards.  ``document`` is a struct of all
+    planned transfers then level the shards, unless ``level`` is false.  ``document`` is a struct of all
     input columns and ``slot`` numbers a shard's documents from 0 without gaps.
     Null and empty texts take one byte.  Rows that share an id stay in one block
     and get slots of their own.  An empty table gives no rows.
@@ -100,8 +163,9 @@ def place_documents(
     }
     capacity = sum(size for size, _ in found.values()) / shards
     shard_of = {b: b // blocks_per_shard for b in found}
-    moves = plan_transfers({b: (shard_of[b], size) for b, (size, _) in found.items()}, [capacity] * shards)
-    shard_of |= {m.block: m.new for m in moves}
+    if level:
+        moves = plan_transfers({b: (shard_of[b], size) for b, (size, _) in found.items()}, [capacity] * shards)
+        shard_of |= {m.block: m.new for m in moves}
     first, layout = [0] * shards, []
     for block in sorted(found):
         layout.append((block, shard_of[block], first[shard_of[block]]))
@@ -120,18 +184,50 @@ def write_shards(placed: DataFrame, folder: str) -> None:
     placed.select("document", "slot", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def move_blocks(spark: SparkSession, folder: str, new_shard: dict[int, int]) -> DataFrame:
-    """Apply a mapping of whole shards to the files in ``folder``, rewriting only those that change.
+def reshard(spark: SparkSession, folder: str, shards: int, text: str = "text", blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
+    """Level the documents stored in ``folder`` over ``shards`` shards, as ``document, slot, shard``.
 
-    Shards that ``new_shard`` leaves where they are keep their files; the others
-    are written to a new shared folder.  Returns ``document, slot, shard`` over both.
+    The stored shards may be uneven, and fewer or more than ``shards``.  Slots
+    that are equal modulo ``blocks_per_shard`` make up a block of a shard.  Only
+    shards that give blocks away are rewritten; see :func:`move_blocks`.
+    """
+    part = F.pmod("slot", F.lit(blocks_per_shard)).cast("int")
+    sizes = spark.read.parquet(folder).groupBy("shard", part.alias("part")).agg(F.sum(stored_size(f"document.{text}")).alias("size")).collect()
+    blocks = {r["shard"] * blocks_per_shard + r["part"]: (r["shard"], r["size"]) for r in sizes}
+    n_old = max((r["shard"] + 1 for r in sizes), default=0)
+    capacity = sum(size for _, size in blocks.values()) / shards
+    moves = plan_transfers(blocks, [capacity] * shards + [0] * (n_old - shards))
+    return move_blocks(spark, folder, {(m.old, m.block % blocks_per_shard): m.new for m in moves}, blocks_per_shard)
+
+
+def move_blocks(spark: SparkSession, folder: str, new_shard: dict, blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
+    """Apply a mapping of blocks ``(shard, part)``, or of whole shards, to the files in ``folder``.
+
+    Shards that lose nothing keep their files, and what arrives there gets the
+    slots after theirs.  The others are written to a new shared folder, with
+    slots from 0.  Returns ``document, slot, shard`` over both.  The stored slots
+    must run from 0 without gaps, as :func:`write_shards` leaves them.
     """
-    table = spark.read.parquet(folder)
-    changed = {old: new for old, new in new_shard.items() if old != new}
+    table = spark.read.parquet(folder).select("document", "slot", "shard")
+    target = {}
+    for old, new in new_shard.items():
+        for block in [old] if isinstance(old, tuple) else [(old, part) for part in range(blocks_per_shard)]:
+            if block[0] != new:
+                target[block] = new
+    changed = sorted({shard for shard, _ in target})
     if not changed:
         return table
-    moved = table.where(F.col("shard").isin(list(changed)))
-    target = F.create_map(*[F.lit(x) for pair in changed.items() for x in pair])
+    counts = {r["shard"]: r["count"] for r in table.groupBy("shard").count().collect()}
+    first = {shard: 0 if shard in changed else count for shard, count in counts.items()}
+    layout = []
+    for shard in changed:
+        for part in range(min(blocks_per_shard, counts.get(shard, 0))):
+            new = target.get((shard, part), shard)
+            layout.append((shard, part, new, first.setdefault(new, 0)))
+            first[new] += (counts[shard] - part - 1) // blocks_per_shard + 1
+    places = spark.createDataFrame(layout, "shard int, _part int, _new int, _first long")
+    affected = table.where(F.col("shard").isin(changed)).withColumn("_part", F.pmod("slot", F.lit(blocks_per_shard)).cast("int"))
+    slot = F.col("_first") + F.floor(F.col("slot") / blocks_per_shard)
     rewritten = new_folder(spark, "moved-shards")
-    moved.withColumn("shard", target[F.col("shard")]).write.partitionBy("shard").parquet(rewritten)
-    return table.where(~F.col("shard").isin(list(changed))).unionByName(spark.read.parquet(rewritten))
+    write_shards(affected.join(F.broadcast(places), ["shard", "_part"]).select("document", slot.alias("slot"), F.col("_new").alias("shard")), rewritten)
+    return table.where(~F.col("shard").isin(changed)).unionByName(spark.read.parquet(rewritten))

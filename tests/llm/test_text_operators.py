@@ -274,6 +274,30 @@ def test_shards_are_level_and_whole(spark, scratch):
     assert {r["shard"] for r in moved.collect()} == {1, 2, 3, 5} and moved.count() == len(texts)
 
 
+def test_stored_shards_are_levelled_by_rewriting_those_that_give(spark, scratch):
+    texts = [prose(i, 5 + i % 90) for i in range(900)] + [None, ""]
+    placed = sharding.place_documents(documents(spark, texts), shards=4, level=False)
+    sharding.write_shards(placed.where("shard < 3").union(placed.where("shard = 3").selectExpr("document", "5", "slot")), f"{scratch}/s")
+    for shards in (4, 3, 8):
+        rows = sharding.reshard(spark, f"{scratch}/s", shards, blocks_per_shard=64).withColumn("file", F.input_file_name()).collect()
+        assert sorted((r["document"]["doc_id"], r["document"]["text"]) for r in rows) == list(enumerate(texts))
+        sizes, slots = [0] * shards, [[] for _ in range(shards)]
+        for r in rows:
+            sizes[r["shard"]] += len((r["document"]["text"] or "").encode()) + 1
+            slots[r["shard"]].append(r["slot"])
+        assert max(sizes) - min(sizes) < 0.02 * sum(sizes) and all(sorted(s) == list(range(len(s))) for s in slots)
+        if shards == 3:  # only shard 5 gives
+            assert all(any(f"{scratch}/s/shard={s}/" in r["file"] for r in rows) for s in range(3))
+    merged = sharding.move_blocks(spark, f"{scratch}/s", {0: 1}).where("shard = 1").collect()
+    assert sorted(r["slot"] for r in merged) == list(range(len(merged)))
+
+
+def test_cheapest_flow_prefers_cheap_arcs():
+    arcs = [(0, 1, 5, 0), (0, 2, 5, 0), (1, 3, 4, 1), (1, 4, 9, 3), (2, 3, 9, 1), (3, 5, 6, 0), (4, 5, 9, 0)]
+    flow = sharding.cheapest_flow(arcs, 0, 5)
+    assert flow == [5, 5, 1, 4, 5, 6, 4]
+
+
 def test_transfers_move_only_surplus():
     blocks = {b: (b % 2, 10 if b % 2 else 30) for b in range(20)}
     moves = sharding.plan_transfers(blocks, [200.0, 200.0])
