@@ -128,5 +128,5 @@ def covered(spans: Column) -> Column:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """``documents`` without those that hold a benchmark passage; takes the options of :func:`find_benchmark_passages`."""
     found = find_benchmark_passages(documents, benchmark, doc_id=doc_id, **options)
-    leaked = small_side(found.where(F.size("items") > 0).select(F.col("doc_id").alias("_leaked")))
+    leaked = small_side(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_leaked")))
     return documents.join(leaked, documents[doc_id].eqNullSafe(leaked["_leaked"]), "left_anti")

@@ -114,6 +114,8 @@ def test_benchmark_passages_equal_all_windows(spark):
             assert set(found[i]["items"]) == {h[2] for h in hits}
     assert {r["doc_id"] for r in drop_contaminated(docs, bench).collect()} == {2, 5, 6, 7, 8}
     assert drop_contaminated(docs, bench.where("false")).count() == len(texts)
+    unnamed = spark.createDataFrame([(None, item)], bench.schema)
+    assert {r["doc_id"] for r in drop_contaminated(docs, unnamed).collect()} == {2, 3, 5, 6, 7, 8}
 
 
 # Mixing
