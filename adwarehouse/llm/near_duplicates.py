@@ -262,7 +262,16 @@ def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def drop_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, the one with the smallest id."""
+    """``documents`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
     groups = duplicate_groups(documents, doc_id, text)
     surplus = small_side(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_surplus")))
-    return documents.join(surplus, documents[doc_id] == surplus["_surplus"], "left_anti")
+    kept = documents.join(surplus, documents[doc_id] == surplus["_surplus"], "left_anti")
+    counts = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_repeated")).count()
+    repeated = small_side(counts.where("count > 1").select("_repeated"))
+    if repeated.isEmpty():
+        return kept
+    again = F.col(doc_id) == F.col("_repeated")
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates([doc_id]))

@@ -72,6 +72,10 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {g for _, g in expected.values()}
     assert duplicate_groups(docs.where("false")).count() == 0
+    nameless = docs.where("doc_id in (0, 11)").withColumn("doc_id", F.lit(None).cast("long"))
+    again = drop_duplicates(docs.union(docs.where("doc_id < 20")).union(nameless)).collect()
+    assert sorted(r["doc_id"] for r in again if r["doc_id"] is not None) == sorted({g for _, g in expected.values()})
+    assert sum(r["doc_id"] is None for r in again) == 2
 
 
 def test_groups_larger_than_one_task_are_compared_in_parts(spark, monkeypatch):
