@@ -22,7 +22,8 @@ SYMBOLS = "#*$%&|<>"
 LOUD_MARKS = "#*$%&<>!{}="
 #: What separates the entries of a menu or the cells of a table.
 SEPARATORS = "|›»•·"
-SENTENCE_END = re.compile(r"[.!?…。！？]")
+#: Also of Chinese and Japanese, Indic scripts, Arabic and Urdu, Armenian, Ethiopic, Burmese, Khmer and Tibetan.
+SENTENCE_END = re.compile(r"[.!?…。！？｡।॥؟۔։՜՞።፧။។།]")
 #: Phrases of licence, cookie and sharing notices, in lower case.
 BOILERPLATE = (
     "licensed under",

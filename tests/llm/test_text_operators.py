@@ -165,6 +165,14 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.judge_documents(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("letters, end", [("कखगघचजटड", "।"), ("কখগঘচজটড", "।"), ("ابتجحدرس", "۔"), ("ابتجحدرس", "؟"), ("աբգդեզէը", "։")])
+def test_sentences_end_in_other_scripts(letters, end):
+    draw = random.Random(4)  # made-up words of each script
+    lines = [" ".join("".join(draw.choices(letters, k=5)) for _ in range(15)) + end for _ in range(6)]
+    assert [quality.failed_rule(line) for line in lines] == [None] * 6
+    assert quality.failed_rule(lines[0].rstrip(end)) == "punctuation"
+
+
 # Personal data
 
 
