@@ -82,7 +82,8 @@ def candidate_spans(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     one row with a null ``kind``.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"))
-    may_match = F.col("_text").rlike(r"[0-9]|@|(?i)[\])\x20]dot[\[(\x20]|[\[(\x20]dot[\])\x20]")
+    spelled = r"(?:[\[(]at[\])]|\x20at\x20)\x20?[a-z0-9-]{2,63}\x20?(?:\.|[\[(]dot[\])]|\x20dot\x20)"
+    may_match = F.col("_text").rlike(rf"(?i)[0-9]|@|{spelled}")
     searched = rows.withColumn("_text", F.when(may_match, F.col("_text")))
     for kind, pattern in (STRICT | LOOSE).items():
         searched = searched.withColumn(f"_{kind}", F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)))
@@ -155,7 +156,8 @@ def labelled_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: in
         F.format_string("+%d %d %d", day, small, a * 10), F.format_string("4%d-%d-%d-%d", small, b, c, d),
         F.format_string("5%d %d %d %d", small, b, c, d), F.format_string("4%d%d%d%d", small, b, c, d),
         F.format_string("%d-%02d-%d", small, day, a), F.format_string("%s at %s dot com", name, host),
-        F.format_string("%s [at] %s [dot] org", name, host),
+        F.format_string("%s [at] %s [dot] org", name, host), F.format_string("%s [at] %s.org", name, host),
+        F.format_string("%s(at)%s.com", name, host),
     ]
     other = [
         F.format_string("%d-%02d-%02d", year, month, day), F.format_string("%02d/%02d/%d", day, month, year),

@@ -184,11 +184,13 @@ def test_span_model_on_unseen_examples_and_texts(spark):
     texts = [
         "mail é a.b@mail.example.com_x@y.zz now", "ip 1.2.3.4.5.6.7.8 and 300.1.1.1", "card 4111 1111-1111 1111, 4111111111111112",
         "+1 (375) 555-4393 or +12", "Version 2.0 of 1999-2004", "5" * 5000 + " " + "a" * 50000 + "@", None, "",
+        "write to info [at] example.org please", "Write to info(at)example.com please",
     ]
     found = {r["doc_id"]: [(KINDS[s["kind"]], s["start"], s["end"]) for s in r["spans"]] for r in find_personal_data(documents(spark, texts), model).collect()}
     assert found[0] == [("email", 7, 27), ("email", 27, 34)]
     assert found[1][:2] == [("ip", 3, 10), ("ip", 11, 18)] and ("card", 5, 24) in found[2] and found[3][0] == ("phone", 0, 17)
     assert found[4] == found[5] == found[6] == found[7] == []
+    assert found[8] == [("address", 9, 30)] and found[9] == [("address", 9, 28)]
 
 
 # Secrets (all made up)
