@@ -6,11 +6,15 @@ reports the operator's result as counts and digests that are easy to compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adwarehouse.llm.conversation_repair import repair_conversations
 from adwarehouse.llm.decontamination import covered, find_benchmark_passages
 from adwarehouse.llm.mixing import plan_mixture
 from adwarehouse.llm.near_duplicates import duplicate_groups
@@ -19,7 +23,9 @@ from adwarehouse.llm.quality import judge_documents
 from adwarehouse.llm.secrets import BASE_KINDS as SECRET_KINDS
 from adwarehouse.llm.secrets import secret_spans, word_ranks
 from adwarehouse.llm.sharding import place_documents, reshard, stored_size, write_shards
+from adwarehouse.llm.source_divergence import source_divergence
 from adwarehouse.llm.tokens import read_tokens, write_tokens
+from adwarehouse.llm.toxicity import toxicity, train_on_labels
 from adwarehouse.llm.urls import judge_urls
 from adwarehouse.session import new_folder
 
@@ -129,6 +135,51 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the documents, chosen by id, is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents = _documents(spark, folder)
+    network = train_on_labels(documents.where(~held_out), spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity("text", spark.sparkContext.broadcast(network)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return source_divergence(_documents(spark, folder))
+
+
+def repair_report(conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of each conversation's repair, with a digest of the repaired turns."""
+    pieces = repair_conversations(conversations)
+    kind = pieces.schema["conv_id"].dataType.simpleString()
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    ordered = pieces.select("conv_id", "chunk", lines.alias("lines")).repartition("conv_id").sortWithinPartitions("conv_id", "chunk")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Read long conversations piece by piece."""
+        done, conversation, first, so_far = [], None, True, None
+        for batch in batches:
+            for conv_id, turns in zip(batch.column(0).to_pylist(), batch.column(2)):
+                if so_far is None or conv_id != conversation:
+                    if so_far is not None:
+                        done.append((conversation, so_far.hexdigest()))
+                    conversation, first, so_far = conv_id, True, hashlib.sha256()
+                for turn in turns.as_py():
+                    so_far.update(("" if first else "\n").encode() + turn.encode())
+                    first = False
+            yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], t) for i, t in enumerate((batch.schema[0].type, pa.string()))], ["id", "repaired_sha256"])
+            done = []
+        if so_far is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([conversation], batch.schema[0].type), pa.array([so_far.hexdigest()])], ["id", "repaired_sha256"])
+
+    digests = ordered.mapInArrow(digest, f"id {kind}, repaired_sha256 string")
+    audits = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "audit"))), lambda p: p["audit"]), "")
+    totals = pieces.groupBy("conv_id").agg(*[F.sum(c).alias(c) for c in counts], audits.alias("audit"))
+    return totals.join(digests, F.col("conv_id").eqNullSafe(F.col("id"))).drop("id")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the URL rules on each page."""
     rules = spark.range(1).select(
