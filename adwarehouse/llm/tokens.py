@@ -11,6 +11,7 @@ without its neighbours.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,6 +32,8 @@ IDS_PER_BLOCK = 1 << 16
 IDS_PER_CHUNK = 1 << 20
 #: Words whose ids a worker remembers; beyond that it keeps those it used last.
 REMEMBERED_WORDS = 800_000
+#: New words that are tokenized as one text.
+WORDS_PER_CALL = 1_000
 #: Characters that are tokenized at once.
 CHARS_PER_CALL = 1 << 20
 
@@ -39,7 +42,9 @@ class Encoder:
     """Turns texts into token ids, as bytes.
 
     With ``by_word`` a word is tokenized once and then remembered.  That is right for
-    tokenizers that drop white space, and gives the ids of the whole text.
+    tokenizers that drop white space, and gives the ids of the whole text.  New words
+    are tokenized many at a time, with a special token of the tokenizer between them.
+    If the tokenizer lower-cases texts, words that differ in case are remembered as one.
     """
 
     def __init__(self, definition: str, by_word: bool = True):
@@ -49,20 +54,49 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
         self.known: dict[bytes, bytes] = {}
+        settings = json.loads(definition)
+        added = settings.get("added_tokens") or []
+        self.added = [t["content"].encode() for t in added]
+        plain = [t for t in added if t["special"] and not (t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"])]
+        self.between = plain[0] if plain else None
+        steps = settings.get("normalizer") or {}
+        self.lower_cases = any(n["type"] == "Lowercase" for n in steps.get("normalizers", [steps]) if n)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack_ids(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        if self.between is None:
+            self.known.update(zip(words, self._ids([w.decode() for w in words])))
+            return
+        mark, mark_id = self.between["content"].encode(), self.between["id"]
+        alone = [w for w in words if mark in w]
+        self.known.update(zip(alone, self._ids([w.decode() for w in alone])))
+        words = [w for w in words if mark not in w] if alone else words
+        groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
+        for group, ids in zip(groups, self._ids([mark.join(g).decode() for g in groups])):
+            ends = np.flatnonzero(np.frombuffer(ids, dtype="<u4") == mark_id) * ID_BYTES
+            starts = [0, *(ends + ID_BYTES).tolist()]
+            self.known.update((w, ids[i:j]) for w, i, j in zip(group, starts, [*ends.tolist(), len(ids)]))
+
+    def _words(self, text: str) -> list[bytes]:
+        written = text.encode()
+        if self.lower_cases:
+            lowered = written.lower()
+            # The case of an added token decides whether it is one.
+            if not any(t.lower() in lowered for t in self.added):
+                return lowered.split()
+        return written.split()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        words = [t.encode().split() for t in texts]
+        words = [self._words(t) for t in texts]
         used = set().union(*words)
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {w: self.known[w] for w in used.intersection(self.known)}
-        new = list(used.difference(self.known))
-        self.known.update(zip(new, self._ids([w.decode() for w in new])))
+        self._learn(list(used.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 

@@ -191,6 +191,17 @@ def test_span_model_on_unseen_examples_and_texts(spark):
     assert found[1][:2] == [("ip", 3, 10), ("ip", 11, 18)] and ("card", 5, 24) in found[2] and found[3][0] == ("phone", 0, 17)
     assert found[4] == found[5] == found[6] == found[7] == []
     assert found[8] == [("address", 9, 30)] and found[9] == [("address", 9, 28)]
+    repeated = documents(spark, ["mail a@b.org or call +1 (375) 555-4393"])
+    spans = find_personal_data(repeated.union(repeated), model).first()["spans"]
+    assert [(KINDS[s["kind"]], s["start"], s["end"]) for s in spans] == [("email", 5, 12), ("phone", 21, 38)]
+
+
+def test_long_numbers_need_their_check_digit(spark):
+    # The numbers are made up for this test.
+    model = train_span_model(labelled_candidates(spark))
+    texts = ["the entry 4000123412341237 was there", "the entry 4000 1234 1234 1237 was", "both 4111111111111111 4111111111111111 here"]
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in find_personal_data(documents(spark, texts), model).collect()}
+    assert found == {0: [], 1: [], 2: [(5, 21), (22, 38)]}
 
 
 # Secrets (all made up)
@@ -236,6 +247,14 @@ def test_prose_behind_credential_words_is_no_secret(spark):
     assert found == {i: ["guess"] if i > 5 else [] for i in range(8)}
 
 
+def test_letters_alone_can_be_a_secret():
+    # Values are made up for this test.
+    assert secrets.find_secrets("password: kXqzWplmRt") == [("guess", 10, 20)]
+    assert secrets.find_secrets("login: xkqzwplmrtvb") == [("guess", 7, 19)]
+    for text in ("password: Dragonfly", "the password is required", "PASSWORD: SUNSHINE"):
+        assert secrets.find_secrets(text) == []
+
+
 # Token files
 
 
@@ -245,11 +264,11 @@ def test_token_files_round_trip(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(tokens, "IDS_PER_CHUNK", 50)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [prose(1, 70), None, "", "Ünï\u00a0cödé e\u0301 it's <|endoftext|>x", "a\x1fb\tc", prose(2, 3), "Σας ΣΑΣ"]
+    texts = [prose(1, 70), None, "", "Ünï\u00a0cödé e\u0301 it's <|endoftext|>x", "a\x1fb\tc", prose(2, 3), "Σας ΣΑΣ", "A <|ENDOFTEXT|> b<|endoftext|><|endoftext|> B"]
     docs = documents(spark, texts)
     tokens.write_tokens(docs.union(docs.where("doc_id = 3")), f"{scratch}/t", path, end_id=2)
     found = sorted(tokens.read_tokens(spark, f"{scratch}/t").collect(), key=lambda r: r["start"])
-    assert [r["doc_id"] for r in found] == [0, 1, 2, 3, 3, 4, 5, 6]
+    assert [r["doc_id"] for r in found] == [0, 1, 2, 3, 3, 4, 5, 6, 7]
     plain, start = Tokenizer.from_file(path), 0
     for row in found:
         ids = [*plain.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 2]
@@ -308,6 +327,12 @@ def test_stored_shards_are_levelled_by_rewriting_those_that_give(spark, scratch)
     assert sorted(r["slot"] for r in merged) == list(range(len(merged)))
 
 
+def test_no_documents_give_no_shards(spark, scratch):
+    placed = sharding.place_documents(documents(spark, ["x"]).where("false"), shards=4, level=False)
+    sharding.write_shards(placed, f"{scratch}/s")
+    assert sharding.reshard(spark, f"{scratch}/s", 4, schema=placed.schema).count() == 0
+
+
 def test_cheapest_flow_prefers_cheap_arcs():
     arcs = [(0, 1, 5, 0), (0, 2, 5, 0), (1, 3, 4, 1), (1, 4, 9, 3), (2, 3, 9, 1), (3, 5, 6, 0), (4, 5, 9, 0)]
     flow = sharding.cheapest_flow(arcs, 0, 5)
