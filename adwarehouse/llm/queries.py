@@ -125,8 +125,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents stored in 16 shards by their ids, and then levelled to nearly equal bytes."""
     written = new_folder(spark, "shards")
-    write_shards(place_documents(_documents(spark, folder), shards=16, level=False), written)
-    stored = reshard(spark, written, shards=16)
+    placed = place_documents(_documents(spark, folder), shards=16, level=False)
+    write_shards(placed, written)
+    stored = reshard(spark, written, shards=16, schema=placed.schema)
     text = F.coalesce("document.text", F.lit(""))
     return stored.select(
         "document.doc_id", stored_size("document.text").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),

@@ -15,6 +15,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adwarehouse.session import new_folder
 
@@ -184,23 +185,43 @@ def write_shards(placed: DataFrame, folder: str) -> None:
     placed.select("document", "slot", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def reshard(spark: SparkSession, folder: str, shards: int, text: str = "text", blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
+def reshard(
+    spark: SparkSession,
+    folder: str,
+    shards: int,
+    text: str = "text",
+    blocks_per_shard: int = BLOCKS_PER_SHARD,
+    schema: StructType | None = None,
+) -> DataFrame:
     """Level the documents stored in ``folder`` over ``shards`` shards, as ``document, slot, shard``.
 
     The stored shards may be uneven, and fewer or more than ``shards``.  Slots
     that are equal modulo ``blocks_per_shard`` make up a block of a shard.  Only
-    shards that give blocks away are rewritten; see :func:`move_blocks`.
+    shards that give blocks away are rewritten; see :func:`move_blocks`.  With the
+    ``schema`` of the stored rows, a folder without any document gives no rows.
     """
+    table = _stored(spark, folder, schema)
     part = F.pmod("slot", F.lit(blocks_per_shard)).cast("int")
-    sizes = spark.read.parquet(folder).groupBy("shard", part.alias("part")).agg(F.sum(stored_size(f"document.{text}")).alias("size")).collect()
+    sizes = table.groupBy("shard", part.alias("part")).agg(F.sum(stored_size(f"document.{text}")).alias("size")).collect()
     blocks = {r["shard"] * blocks_per_shard + r["part"]: (r["shard"], r["size"]) for r in sizes}
     n_old = max((r["shard"] + 1 for r in sizes), default=0)
     capacity = sum(size for _, size in blocks.values()) / shards
     moves = plan_transfers(blocks, [capacity] * shards + [0] * (n_old - shards))
-    return move_blocks(spark, folder, {(m.old, m.block % blocks_per_shard): m.new for m in moves}, blocks_per_shard)
+    return move_blocks(spark, folder, {(m.old, m.block % blocks_per_shard): m.new for m in moves}, blocks_per_shard, schema)
+
 
+def _stored(spark: SparkSession, folder: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(folder).select("document", "slot", "shard")
 
-def move_blocks(spark: SparkSession, folder: str, new_shard: dict, blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
+
+def move_blocks(
+    spark: SparkSession,
+    folder: str,
+    new_shard: dict,
+    blocks_per_shard: int = BLOCKS_PER_SHARD,
+    schema: StructType | None = None,
+) -> DataFrame:
     """Apply a mapping of blocks ``(shard, part)``, or of whole shards, to the files in ``folder``.
 
     Shards that lose nothing keep their files, and what arrives there gets the
@@ -208,7 +229,7 @@ def move_blocks(spark: SparkSession, folder: str, new_shard: dict, blocks_per_sh
     slots from 0.  Returns ``document, slot, shard`` over both.  The stored slots
     must run from 0 without gaps, as :func:`write_shards` leaves them.
     """
-    table = spark.read.parquet(folder).select("document", "slot", "shard")
+    table = _stored(spark, folder, schema)
     target = {}
     for old, new in new_shard.items():
         for block in [old] if isinstance(old, tuple) else [(old, part) for part in range(blocks_per_shard)]:
