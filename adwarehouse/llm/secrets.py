@@ -39,6 +39,8 @@ CONTEXT = re.compile(
 )
 #: Values that take at least ten to this power guesses are secrets.
 MIN_GUESSES = 9.0
+#: The same for letters alone in the case of ordinary words, which are mostly rare words of prose.
+MIN_GUESSES_OF_LETTERS = 13.0
 
 #: Common parts of passwords, the most common first.
 COMMON_WORDS = (
@@ -143,8 +145,9 @@ def _with_guessed(text: str, spans: list, ranks: dict[str, int]) -> list:
             merged.append(spans[i])
             i += 1
         value = text[start:end].rstrip(".!?)")
-        mixed = not value.isalpha() and len(value) >= 6
-        if taken <= start and mixed and guess_cost(value, MIN_GUESSES, ranks) >= MIN_GUESSES:
+        like_a_word = value.isalpha() and (value[1:].islower() or value.isupper())
+        enough = MIN_GUESSES_OF_LETTERS if like_a_word else MIN_GUESSES
+        if taken <= start and len(value) >= 6 and guess_cost(value, enough, ranks) >= enough:
             merged.append(("guess", start, start + len(value)))
     return merged + spans[i:]
 
