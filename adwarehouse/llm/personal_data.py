@@ -100,9 +100,13 @@ def candidate_spans(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     matches = F.flatten(F.array_compact(F.array(*[located(k) for k in KINDS])))
     # One partition holds all matches of a document, for the steps that follow too.
-    exploded = searched.select("doc_id", F.explode_outer(matches).alias("_m")).select("doc_id", "_m.*").repartition("doc_id")
-    so_far = F.sum(F.col("gap") + F.char_length("value")).over(Window.partitionBy("doc_id", "kind").orderBy("nth"))
-    return exploded.withColumn("end", so_far.cast("int")).select(
+    exploded = searched.select("doc_id", F.xxhash64("_text").alias("_of"), F.explode_outer(matches).alias("_m"))
+    exploded = exploded.select("doc_id", "_of", "_m.*").repartition("doc_id")
+    # Rows up to the same match, so that each copy of a repeated document adds the same length.
+    up_to_here = Window.partitionBy("doc_id", "_of", "kind").orderBy("nth").rangeBetween(Window.unboundedPreceding, 0)
+    copies = F.count_if(F.col("nth") == 0).over(up_to_here)
+    so_far = F.sum(F.col("gap") + F.char_length("value")).over(up_to_here)
+    return exploded.withColumn("end", (so_far / copies).cast("int")).select(
         "doc_id", "kind", (F.col("end") - F.char_length("value")).alias("start"), "end", "value", "before", "after"
     )
 
@@ -115,6 +119,7 @@ def features() -> dict[str, Column]:
         "n_chars": F.char_length(value),
         "n_digits": F.char_length(_digits(value)),
         "n_groups": F.size(F.split(value, "[^0-9]+")),
+        "is_card": F.when(F.char_length(_digits(value)).between(16, 19), passes_luhn(_digits(value))),
         "has_plus": value.startswith("+"),
         "has_brackets": value.contains("("),
         "has_slash": value.contains("/"),
@@ -141,7 +146,7 @@ def labelled_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: in
 
     Personal: phone numbers in several national layouts, card and social
     security numbers, addresses spelled out.  Not personal: dates, year ranges,
-    versions, book and order numbers, amounts.  Digits alone are personal
+    versions, book and order numbers, amounts, long numbers with a wrong check digit.  Digits alone are personal
     if the words before them say so.
     """
     def draw(name: str, below: int) -> Column:
@@ -151,10 +156,18 @@ def labelled_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: in
     small, year, month, day = draw("small", 900) + 100, draw("year", 130) + 1900, draw("month", 12) + 1, draw("day", 28) + 1
     name = F.element_at(F.array(*[F.lit(w) for w in ("anna.meyer", "jsmith", "lee42", "info")]), (draw("name", 4) + 1).cast("int"))
     host = F.element_at(F.array(*[F.lit(w) for w in ("example", "mail-box", "post", "uni")]), (draw("host", 4) + 1).cast("int"))
+    # Card numbers with a right and with a wrong check digit.
+    account = F.concat(F.element_at(F.array(F.lit("4"), F.lit("5")), (draw("brand", 2) + 1).cast("int")), F.format_string("%d%d%d%d", small, b, c, small))
+    fitting = F.filter(F.array(*[F.lit(str(i)) for i in range(10)]), lambda digit: passes_luhn(F.concat(account, digit)))[0]
+    card = F.concat(account, fitting)
+    no_card = F.concat(account, F.pmod(fitting.cast("int") + 1 + draw("off", 9), F.lit(10)).cast("string"))
+
+    def grouped(digits: Column, mark: str) -> Column:
+        return F.regexp_replace(digits, r"([0-9]{4})(?=[0-9])", f"$1{mark}")
+
     personal = [
         F.format_string("(%d) 555-%d", small, a), F.format_string("%d-555-%d", small, a), F.format_string("0%d 555 %d", small, a),
-        F.format_string("+%d %d %d", day, small, a * 10), F.format_string("4%d-%d-%d-%d", small, b, c, d),
-        F.format_string("5%d %d %d %d", small, b, c, d), F.format_string("4%d%d%d%d", small, b, c, d),
+        F.format_string("+%d %d %d", day, small, a * 10), grouped(card, "-"), grouped(card, " "), card,
         F.format_string("%d-%02d-%d", small, day, a), F.format_string("%s at %s dot com", name, host),
         F.format_string("%s [at] %s [dot] org", name, host), F.format_string("%s [at] %s.org", name, host),
         F.format_string("%s(at)%s.com", name, host),
@@ -164,7 +177,7 @@ def labelled_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: in
         F.format_string("%d-%d", year, year + 4), F.format_string("%d.%d.%d", month, small, a), F.format_string("978-3-%d-%d-%d", day, b * 10, month),
         F.format_string("%d%02d%02d-%d", year, month, day, small), F.format_string("%d %d", small, small + 7),
         F.format_string("%d.%d.00", small, draw("cents", 900) + 100), F.format_string("look at %s. then", host),
-        F.format_string("%s at %s.then", F.lit("arrived"), host),
+        F.format_string("%s at %s.then", F.lit("arrived"), host), grouped(no_card, "-"), grouped(no_card, " "), no_card,
     ]
     either = F.format_string("%d%d", a, b * 100)
     shapes = F.array(*personal, *other, either, either)
@@ -217,7 +230,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, doc_id: str = "do
     and ``end`` in code points, ``end`` exclusive, sorted.  Well-formed spans
     always stay; the trees select further ones among the loose candidates that
     overlap none of them.  Null and empty texts have no spans, and rows that
-    share an id are reported as one document.
+    share an id are reported as one document, with the spans of a repeated text once.
     """
     spans = candidate_spans(documents, doc_id, text)
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
@@ -230,5 +243,5 @@ def find_personal_data(documents: DataFrame, model: SpanModel, doc_id: str = "do
     chosen = model.select(strict.withColumn("free", free & (F.col("kind") >= len(STRICT))))
     stays = F.col("strict") | (F.col("free") & F.col("selected"))
     return chosen.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.when(stays, F.struct("kind", "start", "end")))).alias("spans")
+        F.array_sort(F.collect_set(F.when(stays, F.struct("kind", "start", "end")))).alias("spans")
     )
