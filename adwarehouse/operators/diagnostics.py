@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwarehouse.functions.fields import field_count
+from adwarehouse.functions.times import DAY_MS, day_of, event_millis
 from adwarehouse.operators.skew import split_join
 from adwarehouse.schemas import ADS, FEED_SEP, IMPRESSIONS, USERS, Layout
 from adwarehouse.sources.feeds import not_short, parse_lines
@@ -71,36 +72,18 @@ def unmatched_impressions(
     )
 
 
-def event_millis(time: Column) -> Column:
-    """Milliseconds since 1970 of an event time in UTC; null if it is unreadable.
-
-    Times are written ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS.mmmZ`` or as
-    ten digits of epoch seconds.
-    """
-    plain = time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    iso = time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z")
-    written = F.concat(F.substring(time, 1, 10), F.lit(" "), F.substring(time, 12, 8), F.lit(" +00:00"))
-    seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss XXX"))) * 1000
-    return (
-        F.when(plain, seconds)
-        .when(iso, seconds + F.substring(time, 21, 3).try_cast("int"))
-        .when(time.rlike(r"^[0-9]{10}\z"), time.try_cast("long") * 1000)
-    )
-
-
 def late_rows(impressions: DataFrame) -> DataFrame:
     """Impressions from before their ``feed_day``, with ``event_day`` and ``late_ms``.
 
     ``late_ms`` runs from the event to the first midnight (UTC) of the feed day.
     Both are null for an unreadable time.
     """
-    a_day = 24 * 60 * 60 * 1000
-    midnight = F.unix_date(F.to_date("feed_day", "yyyyMMdd")).cast("long") * a_day
+    midnight = F.unix_date(F.to_date("feed_day", "yyyyMMdd")).cast("long") * DAY_MS
     timed = impressions.withColumn("_ms", event_millis(F.col("GfpActivityAdEventTIme")))
     return timed.where(F.col("_ms").isNull() | (F.col("_ms") < midnight)).select(
         "feed_day",
         *IMPRESSIONS.columns,
-        F.date_format(F.date_from_unix_date(F.floor(F.col("_ms") / a_day).cast("int")), "yyyyMMdd").alias("event_day"),
+        day_of(F.col("_ms")).alias("event_day"),
         (midnight - F.col("_ms")).alias("late_ms"),
     )
 

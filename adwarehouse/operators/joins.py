@@ -21,7 +21,8 @@ from adwarehouse.operators.skew import split_join
 from adwarehouse.schemas import IMPRESSION_ADS, WAREHOUSE
 
 
-def _join(left: DataFrame, right: DataFrame, on: list[str], key: str, broadcast: bool, split: dict | None) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, on: list[str], key: str, broadcast: bool, split: dict | None) -> DataFrame:
+    """Inner join that broadcasts ``right``, or else splits the hot values of ``key``."""
     if broadcast:
         return left.join(F.broadcast(right), on, "inner")
     return split_join(left, right, on, key, split or {}, "inner")
@@ -42,7 +43,7 @@ def with_ads(
     ``split`` maps hot ad units to the pieces a shuffle join splits them into.
     """
     right = ads.select(*by, "AdUnitID", "ContentID", "Publisher")
-    joined = _join(impressions, right, [*by, "AdUnitID"], "AdUnitID", broadcast_ads, split)
+    joined = equi_join(impressions, right, [*by, "AdUnitID"], "AdUnitID", broadcast_ads, split)
     return joined.select(*by, *carry, *IMPRESSION_ADS.columns)
 
 
@@ -59,7 +60,7 @@ def with_users(
     ``split`` maps hot users to the pieces a shuffle join splits them into.
     """
     right = users.select(*by, "UserID", "OS", "PostalCode")
-    joined = _join(impression_ads, right, [*by, "UserID"], "UserID", broadcast_users, split)
+    joined = equi_join(impression_ads, right, [*by, "UserID"], "UserID", broadcast_users, split)
     return joined.select(*by, *carry, *WAREHOUSE.columns)
 
 

@@ -47,7 +47,7 @@ class BackfillReport:
     failed: dict[str, int] = field(default_factory=dict)
 
 
-def _check_days(lines: dict[str, DataFrame], top: int) -> list:
+def check_days(lines: dict[str, DataFrame], top: int) -> list:
     """One job: per feed and day, lines, short lines, bytes and the heaviest
     impression ad units and users (a mergeable sketch per group)."""
 
@@ -119,7 +119,7 @@ def backfill_warehouse(
     value`` lines.  Days are those of the impression feed (or ``days``).
     """
     partitions = target_partitions(spark)
-    checks = _check_days(lines, max(16, partitions))
+    checks = check_days(lines, max(16, partitions))
     short: dict[str, int] = {}
     imp_days: set[str] = set()
     for r in checks:

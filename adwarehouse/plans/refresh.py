@@ -10,12 +10,14 @@ A rerun gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adwarehouse.functions.times import day_of, event_millis
 from adwarehouse.operators.joins import enrich_impressions, with_ads
 from adwarehouse.operators.skew import measured_pieces
 from adwarehouse.plans.day import FEED_FILES, Day, load_day, load_folder
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS
-from adwarehouse.sinks.tables import overwrite_partition, overwrite_table, overwrite_tables
+from adwarehouse.sinks.tables import overwrite_partition, overwrite_table, overwrite_tables, replace_in_partitions, require_table
 from adwarehouse.sources.tables import read_table
 
 
@@ -40,6 +42,26 @@ def refresh_warehouse_day(spark: SparkSession, tables_dir: str, day: str, target
     overwrite_partition(_warehouse_rows(load_day(spark, tables_dir, day)), target, "feed_day", day)
 
 
+def refresh_event_days(spark: SparkSession, tables_dir: str, day: str, target: str) -> set[str]:
+    """Load one feed day into ``target``, a warehouse partitioned by ``event_day``.
+
+    Late impressions land in the day they belong to; those with an unreadable time
+    in their feed day.  Rows that an earlier load of the same feed day left, in
+    whatever event day, give way to the new ones.  Only event days that hold old or
+    new rows of the feed day are rewritten, and a rerun gives the same table.  A
+    short line fails the call; then, as after any failure, the target keeps all its
+    rows.  Returns the partitions rewritten.
+    """
+    require_table(spark, target)
+    rows = _warehouse_rows(load_day(spark, tables_dir, day)).withColumn("feed_day", F.lit(day))
+    return replace_in_partitions(with_event_day(rows), target, F.col("feed_day") == day)
+
+
+def with_event_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with the UTC date of their event time, or their ``feed_day`` if it is unreadable."""
+    return rows.withColumn("event_day", F.coalesce(day_of(event_millis(F.col("GfpActivityAdEventTIme"))), F.col("feed_day")))
+
+
 def _warehouse_rows(d: Day) -> DataFrame:
     return enrich_impressions(
         d.impressions,

@@ -4,12 +4,14 @@ import glob
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from adwarehouse.operators.diagnostics import late_rows
 from adwarehouse.operators.skew import PIECE
 from adwarehouse.plans.exports import export_rows
 from adwarehouse.plans.refresh import warehouse_from_tables
 from adwarehouse.schemas import IMPRESSIONS, WAREHOUSE
+from adwarehouse.sinks import tables
 from adwarehouse.sinks.tables import overwrite_partition, overwrite_table, overwrite_tables
 
 
@@ -97,3 +99,47 @@ def test_hot_keys_of_staged_tables_are_split(spark, scratch):
     joined = warehouse_from_tables(spark, f"{scratch}/i", f"{scratch}/a", f"{scratch}/u")
     assert PIECE in joined._jdf.queryExecution().analyzed().toString()
     assert joined.count() == 160
+
+
+def test_bucketed_table_stays_bucketed(spark, scratch):
+    name = f"t_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE TABLE {name} (k STRING, v STRING) USING parquet CLUSTERED BY (k) INTO 4 BUCKETS LOCATION '{scratch}/{name}'")
+    rows = spark.range(100).selectExpr("string(id % 10) k", "string(id) v")
+    assert overwrite_table(rows, name) == 100 and overwrite_table(rows, name) == 100
+    counted = spark.table(name).groupBy("k").count()
+    assert {r["count"] for r in counted.collect()} == {10}
+    assert "Exchange" not in counted._jdf.queryExecution().sparkPlan().toString()
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
+def test_failure_while_switching_partitions_keeps_all_rows(spark, scratch, monkeypatch):
+    table = make_table(spark, scratch, "v STRING, day STRING", [("a", "1"), ("b", "2")], "day")
+    clause = tables._clause
+
+    def stop_at_third(partition):
+        if partition == "day=3":
+            raise RuntimeError("stopped")
+        return clause(partition)
+
+    monkeypatch.setattr(tables, "_clause", stop_at_third)
+    new = spark.createDataFrame([("x", "1"), ("y", "3")], "v string, day string")
+    with pytest.raises(RuntimeError, match="stopped"):
+        overwrite_table(new, table)
+    assert rows_of(spark, table) == [("a", "1"), ("b", "2")]
+    monkeypatch.undo()
+    assert overwrite_table(new, table) == 2 and rows_of(spark, table) == [("x", "1"), ("y", "3")]
+
+
+def test_rows_are_replaced_across_partitions(spark, scratch):
+    old = [("a", "f1", "e'1"), ("b", "f1", "e2"), ("c", "f2", "e2"), ("d", "f2", "e3"), (None, None, "e2"), (None, None, None)]
+    table = make_table(spark, scratch, "v STRING, feed STRING, day STRING", old, "day")
+    files = {r["f"] for r in spark.table(table).where("day = 'e3'").select(F.input_file_name().alias("f")).collect()}
+    new = spark.createDataFrame([("f1", "e2", "x"), ("f1", "e4", "y"), ("f1", None, "z")], "feed string, day string, v string")
+    for _ in range(2):  # a rerun changes nothing
+        touched = tables.replace_in_partitions(new, table, F.col("feed") == "f1")
+        assert "day=e3" not in touched
+        assert set(map(tuple, spark.table(table).collect())) == {
+            ("x", "f1", "e2"), ("c", "f2", "e2"), (None, None, "e2"), ("d", "f2", "e3"), ("y", "f1", "e4"), (None, None, None), ("z", "f1", None),
+        }
+    assert files == {r["f"] for r in spark.table(table).where("day = 'e3'").select(F.input_file_name().alias("f")).collect()}
