@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adwarehouse.plans.expected_sql import ALL_DAYS_FEEDS
+from adwarehouse.plans.expected_sql import ALL_DAYS_FEEDS, BACKFILLED_WAREHOUSE
 
 PUBLISHER_AUDIENCE = (
     ALL_DAYS_FEEDS
@@ -81,3 +81,22 @@ SELECT UserID, min(event_time) AS started_at, max(event_time) AS ended_at, count
 FROM numbered GROUP BY UserID, session
 """
 )
+
+WAREHOUSE_DIFFERENCES = (
+    "WITH expected AS ("
+    + BACKFILLED_WAREHOUSE
+    + """), damaged AS (
+  SELECT feed_day FROM impression_feed_lines WHERE len(string_split(rtrim(value, ','), ',')) < 4
+  UNION SELECT feed_day FROM ad_feed_lines WHERE len(string_split(rtrim(value, ','), ',')) < 3
+  UNION SELECT feed_day FROM user_feed_lines WHERE len(string_split(rtrim(value, ','), ',')) < 3
+), both_sides AS (
+  SELECT *, 1 AS e, 0 AS s FROM expected
+  UNION ALL BY NAME
+  SELECT *, 0 AS e, 1 AS s FROM warehouse_daily_prior
+  WHERE feed_day IN (SELECT feed_day FROM impression_feed_lines) AND feed_day NOT IN (SELECT feed_day FROM damaged)
+)
+SELECT feed_day, UserID, AdUnitID, ClientID, GfpActivityAdEventTIme, ContentID, Publisher, OS, PostalCode,
+       CAST(sum(e) AS BIGINT) AS expected_rows, CAST(sum(s) AS BIGINT) AS stored_rows
+FROM both_sides GROUP BY ALL HAVING sum(e) <> sum(s)
+"""
+)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from adwarehouse.functions.times import event_millis
 from adwarehouse.operators import audience, sessions, versions
+from adwarehouse.operators.joins import enrich_impressions
 from adwarehouse.operators.skew import pieces_for, target_partitions
 from adwarehouse.plans.backfill import check_days
 from adwarehouse.plans.day import feed_table
-from adwarehouse.schemas import FEED_SEP, FEEDS, IMPRESSIONS
+from adwarehouse.schemas import FEED_SEP, FEEDS, IMPRESSIONS, WAREHOUSE
 from adwarehouse.session import broadcast_limit, list_subfolders, new_folder
 from adwarehouse.sources.feeds import FeedStats, feed_lines, not_short, parse_lines
 
@@ -141,3 +142,31 @@ def publisher_reach_by_range(spark: SparkSession, tables_dir: str, folder: str |
     folder = folder or new_folder(spark, "reach")
     store_reach_summaries(spark, _lines(spark, tables_dir), folder)
     return read_reach(spark, folder)
+
+
+def warehouse_reconcile(spark: SparkSession, tables_dir: str, warehouse: str = "warehouse_daily_prior") -> DataFrame:
+    """Rows that a warehouse with a ``feed_day`` column holds more or less often than its feeds give them.
+
+    ``warehouse`` names a table of ``tables_dir``.  Returns ``expected_rows`` and
+    ``stored_rows`` per day and combination of values; nulls equal nulls here.
+    Compared are the impression feed's undamaged days; others are reported in the log.
+    """
+    h = load_history(spark, _lines(spark, tables_dir))
+    columns = ("feed_day", *WAREHOUSE.columns)
+    expected = enrich_impressions(
+        h.rows("impressions"), h.rows("ads"), h.rows("users"), h.small("ads"), h.small("users"), ("feed_day",),
+        h.pieces("_hot_ads"), h.pieces("_hot_users"),
+    )
+    stored = spark.read.parquet(f"{tables_dir.rstrip('/')}/{warehouse}.parquet").select(*columns)
+    feeds = {day for feed, day in h.checks if feed == "impressions"}
+    for (day,) in stored.select("feed_day").distinct().collect():
+        if day not in feeds:
+            log.warning("feed day %s not compared: it has no impression feed", day)
+    compared = stored.where(F.col("feed_day").isin(h.days["impressions"]))
+    counted = [
+        rows.select(*columns, F.lit(e).alias("_expected"), F.lit(1 - e).alias("_stored")) for rows, e in ((expected, 1), (compared, 0))
+    ]
+    totals = counted[0].union(counted[1]).groupBy(*columns).agg(
+        F.sum("_expected").alias("expected_rows"), F.sum("_stored").alias("stored_rows")
+    )
+    return totals.where(F.col("expected_rows") != F.col("stored_rows"))

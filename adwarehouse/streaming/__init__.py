@@ -11,8 +11,9 @@ batching.
 from adwarehouse.streaming.feeds import (
     read_landing,
     read_sink,
+    start_distinct_stream,
     start_enrich_stream,
     start_ingest_stream,
 )
 
-__all__ = ["read_landing", "read_sink", "start_enrich_stream", "start_ingest_stream"]
+__all__ = ["read_landing", "read_sink", "start_distinct_stream", "start_enrich_stream", "start_ingest_stream"]

@@ -42,6 +42,17 @@ def _sink_frame(rows: DataFrame, rejects: DataFrame, columns: tuple[str, ...]) -
     )
 
 
+def _tagged(lines: DataFrame, layout: Layout, sep: str) -> DataFrame:
+    """Parsed rows and short lines as :func:`_sink_frame` gives them, in one pass over the lines."""
+    short = field_count("value", sep) < len(layout)
+    return parse_lines(lines, layout, sep, keep=("feed_day", "value")).select(
+        F.when(short, "rejects").otherwise("rows").alias("output"),
+        "feed_day",
+        F.when(short, F.col("value")).alias("value"),
+        *[F.when(~short, F.col(c)).alias(c) for c in layout.columns],
+    )
+
+
 def _start(frame: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     writer = (
         frame.writeStream.format("parquet")
@@ -67,8 +78,31 @@ def start_ingest_stream(
     Rows carry ``feed_day`` and the four impression fields.  ``trigger``
     takes ``DataStreamWriter.trigger`` keywords (default: ``availableNow``).
     """
-    good, bad = _split(read_landing(spark, landing_dir, max_files_per_trigger), IMPRESSIONS, FEED_SEP)
-    return _start(_sink_frame(good, bad, IMPRESSIONS.columns), sink_dir, checkpoint_dir, trigger)
+    lines = read_landing(spark, landing_dir, max_files_per_trigger)
+    return _start(_tagged(lines, IMPRESSIONS, FEED_SEP), sink_dir, checkpoint_dir, trigger)
+
+
+def start_distinct_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Like :func:`start_ingest_stream`, but each row of a feed day lands once, however often it is delivered.
+
+    Rows that differ only in extra fields are repeats; equal rows of different
+    days are not.  A short line is rejected once per day.  Feed days must arrive in
+    order.  The stream remembers the rows of the latest day and the calendar day
+    before it, and forgets older ones, so its state stays as large as two days.
+    For days of many million lines choose a state store that keeps its data on disk
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    lines = read_landing(spark, landing_dir, max_files_per_trigger)
+    dated = _tagged(lines, IMPRESSIONS, FEED_SEP).withColumn("_day", F.to_timestamp("feed_day", "yyyyMMdd"))
+    distinct = dated.withWatermark("_day", "25 hours").dropDuplicates()
+    return _start(distinct.drop("_day"), sink_dir, checkpoint_dir, trigger)
 
 
 def start_enrich_stream(

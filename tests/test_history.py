@@ -20,13 +20,14 @@ CASES = {
     "user history": (history.user_dimension_history, sql.USER_DIMENSION_HISTORY),
     "event time": (history.warehouse_at_event_time, sql.WAREHOUSE_AT_EVENT_TIME),
     "sessions": (history.user_sessions, sql.USER_SESSIONS),
+    "differences": (history.warehouse_reconcile, sql.WAREHOUSE_DIFFERENCES),
 }
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, case):
     folder, con = os.path.join(data_dir, "sf0.001"), duckdb.connect()
-    for path in glob.glob(f"{folder}/*_feed_lines.parquet"):
+    for path in glob.glob(f"{folder}/*.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(path)[: -len('.parquet')]} AS SELECT * FROM read_parquet('{path}')")
     job, statement = CASES[case]
     df, expected = job(spark, folder), con.sql(statement)

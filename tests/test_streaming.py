@@ -5,7 +5,7 @@ import os
 import pytest
 
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS, WAREHOUSE
-from adwarehouse.streaming import read_sink, start_enrich_stream, start_ingest_stream
+from adwarehouse.streaming import read_sink, start_distinct_stream, start_enrich_stream, start_ingest_stream
 from tests.helpers import bag, write_text
 
 LINES = {
@@ -121,3 +121,27 @@ def test_enrich_restart_reads_only_new_files(spark, scratch):
         ).awaitTermination()
         assert bag(read_sink(spark, f"{scratch}/sink").select("feed_day", *WAREHOUSE.columns).collect()) == bag(expected)
         assert read_sink(spark, f"{scratch}/sink", "rejects").count() == nth + 1
+
+
+def test_repeats_land_once_over_batches_and_restarts(spark, scratch):
+    days = {
+        "20260302": [["a,u,k,t", "b,u,k,t", "a,u"], ["a,u,k,t,extra", "c,u,k,t", "a,u"], ["b,u,k,t"]],
+        "20260303": [["a,u,k,t"], ["a,u,k,t", "A,u,k,t"]],
+        "20260306": [["a,u,k,t", "a,u,k,t"], ["a,u,k,t"]],
+        "20260307": [["d,u,k,t"]],
+    }
+    remembered = []
+    for day, files in days.items():  # the stream stops and restarts after each day
+        os.makedirs(f"{scratch}/landing/{day}")
+        for i, lines in enumerate(files):
+            path = write_text(f"{scratch}/landing/{day}/part-{i}.txt", lines)
+            os.utime(path, (1_700_000_000 + int(day) % 100 * 10 + i,) * 2)
+        query = start_distinct_stream(spark, f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ck", max_files_per_trigger=1)
+        query.awaitTermination()
+        remembered.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    got = read_sink(spark, f"{scratch}/sink").select("feed_day", "AdUnitID").collect()
+    assert sorted(map(tuple, got)) == sorted(
+        [("20260302", a) for a in "abc"] + [("20260303", a) for a in "aA"] + [("20260306", "a"), ("20260307", "d")]
+    )
+    assert [tuple(r) for r in read_sink(spark, f"{scratch}/sink", "rejects").select("feed_day", "value").collect()] == [("20260302", "a,u")]
+    assert remembered[-1] <= 2  # rows of days that are over are forgotten
