@@ -47,6 +47,25 @@ def with_known_user(served: DataFrame, users: DataFrame, broadcast_users: bool =
     return served.join(F.broadcast(known) if broadcast_users else known, ["feed_day", "UserID"], "left_semi")
 
 
+def shared_users(served: DataFrame) -> DataFrame:
+    """``publisher_a, publisher_b, users_a, users_b, shared_users`` per pair of publishers with a common user.
+
+    ``served`` has a ``Publisher`` and a ``UserID``; repeats don't matter, and
+    ``publisher_a`` sorts before ``publisher_b``.  Users who saw the same
+    publishers are counted first, so that pairs are formed once per combination
+    of publishers instead of once per user.
+    """
+    seen = served.groupBy("UserID").agg(F.array_sort(F.collect_set("Publisher")).alias("publishers"))
+    combinations = seen.groupBy("publishers").agg(F.count(F.lit(1)).alias("n"))
+    sizes = combinations.select(F.explode("publishers").alias("Publisher"), "n").groupBy("Publisher").agg(F.sum("n").alias("users"))
+    first = combinations.where(F.size("publishers") > 1).select("publishers", "n", F.posexplode("publishers").alias("_at", "publisher_a"))
+    later = F.slice("publishers", F.col("_at") + 2, F.size("publishers"))
+    pairs = first.select("publisher_a", F.explode(later).alias("publisher_b"), "n").groupBy("publisher_a", "publisher_b").agg(F.sum("n").alias("shared_users"))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("Publisher").alias(f"publisher_{side}"), F.col("users").alias(f"users_{side}")), f"publisher_{side}")
+    return pairs.select("publisher_a", "publisher_b", "users_a", "users_b", "shared_users")
+
+
 def summarize_users(served: DataFrame) -> DataFrame:
     """``feed_day, Publisher, summary``: a mergeable summary of bounded size of each publisher's users."""
     return served.groupBy("feed_day", "Publisher").agg(F.hll_sketch_agg("UserID", F.lit(SUMMARY_SIZE)).alias("summary"))

@@ -20,6 +20,19 @@ FROM reached GROUP BY GROUPING SETS ((feed_day, Publisher, OS), (Publisher, OS))
 """
 )
 
+PUBLISHER_AUDIENCE_OVERLAP = (
+    "WITH reached AS (SELECT DISTINCT Publisher, UserID FROM ("
+    + BACKFILLED_WAREHOUSE
+    + """)),
+sizes AS (SELECT Publisher, count(*) AS users FROM reached GROUP BY Publisher)
+SELECT a.Publisher AS publisher_a, b.Publisher AS publisher_b, any_value(sa.users) AS users_a, any_value(sb.users) AS users_b,
+       count(*) AS shared_users
+FROM reached a JOIN reached b ON a.UserID = b.UserID AND a.Publisher < b.Publisher
+JOIN sizes sa ON sa.Publisher = a.Publisher JOIN sizes sb ON sb.Publisher = b.Publisher
+GROUP BY a.Publisher, b.Publisher
+"""
+)
+
 USER_DIMENSION_HISTORY = """
 WITH parsed AS (SELECT feed_day, string_split(rtrim(value, ','), ',') AS p FROM user_feed_lines),
 days AS (

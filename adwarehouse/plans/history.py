@@ -92,6 +92,13 @@ def publisher_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.audience(served, h.rows("users"), h.small("users"))
 
 
+def publisher_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users each pair of publishers has in common, over all feed days together."""
+    h = load_history(spark, _lines(spark, tables_dir))
+    served = audience.publisher_users(h.rows("impressions"), h.rows("ads"), h.small("ads"), h.pieces("_hot_ads"))
+    return audience.shared_users(audience.with_known_user(served, h.rows("users"), h.small("users")))
+
+
 def user_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each version of a user's OS and postal code, with the first and last day of every unbroken run."""
     h = load_history(spark, _lines(spark, tables_dir, ("users",)))

@@ -17,6 +17,7 @@ from tests.helpers import bag
 
 CASES = {
     "audience": (history.publisher_audience, sql.PUBLISHER_AUDIENCE),
+    "audience overlap": (history.publisher_audience_overlap, sql.PUBLISHER_AUDIENCE_OVERLAP),
     "user history": (history.user_dimension_history, sql.USER_DIMENSION_HISTORY),
     "event time": (history.warehouse_at_event_time, sql.WAREHOUSE_AT_EVENT_TIME),
     "sessions": (history.user_sessions, sql.USER_SESSIONS),
@@ -38,6 +39,13 @@ def day_lines(spark, by_day):
     return spark.createDataFrame([(d, v) for d, lines in by_day.items() for v in lines], "feed_day string, value string")
 
 
+def test_publishers_share_users_over_several_days(spark):
+    rows = [("P", "u"), ("P", "u"), ("Q", "u"), ("", "u"), ("P", "v"), ("Q", "v"), ("é", "w"), ("p", ""), ("P", "")]
+    found = audience.shared_users(spark.createDataFrame(rows, "Publisher string, UserID string"))
+    assert bag(found.collect()) == bag([("", "P", 1, 3, 1), ("", "Q", 1, 2, 1), ("P", "Q", 3, 2, 2), ("P", "p", 3, 1, 1)])
+    assert audience.shared_users(spark.createDataFrame([], "Publisher string, UserID string")).count() == 0
+
+
 def test_a_line_counts_once_per_publisher_and_system(spark):
     columns = "feed_day string, AdUnitID string, UserID string"
     impressions = spark.createDataFrame([("1", "a", "u"), ("1", "a", "u"), ("1", "b", "u"), ("2", "a", "u"), ("2", "a", "v")], columns)
