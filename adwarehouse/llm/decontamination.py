@@ -9,18 +9,18 @@ not fit, and a comparison of all words in a row confirms it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwarehouse.llm.text import ascii_lower, materialize, small_side, text_of
+from adwarehouse.llm.text import BROADCAST_ROWS, ascii_lower, materialize, small_side, text_of
 
 #: After A to Z are lower-cased, a word is a run of ASCII letters and digits or non-ASCII characters.
 LETTERS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Windows that one broadcast holds; a larger benchmark is joined in several blocks.
-WINDOWS_PER_BLOCK = 100_000
+#: Windows that are broadcast; those of a larger benchmark meet the documents in a shuffle join.
+BROADCAST_WINDOWS = 100_000
+#: Bits of the map that tells which words can start a match in that join; 16 MB.
+KEY_BITS = 1 << 27
 
 
 def letters(text: Column) -> Column:
@@ -40,24 +40,46 @@ def item_windows(items: DataFrame, item_id: str, text: str, length: int) -> Data
     )
 
 
-def by_rarest_word(windows: DataFrame, words: DataFrame, block: Column) -> DataFrame:
-    """``windows`` with their rarest word as ``key`` and its place in the window as ``offset``.
+def by_rarest_word(windows: DataFrame, words: DataFrame) -> DataFrame:
+    """``windows`` with their rarest word as ``key``, its place in the window as ``offset`` and its count ``n``.
 
     ``words`` has the documents' ``word`` column, one row per occurrence.
     Words are counted over all documents; equally rare ones go by the alphabet.
+    A window with a word that no document has is left out: nothing can hold it.
     """
     placed = windows.select("item_id", "window", F.posexplode("window").alias("offset", "key"))
-    vocabulary = placed.select(F.col("key").alias("word"), block.alias("_block")).distinct()
-    counts = words.join(F.broadcast(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n"))
+    vocabulary = materialize(placed.select(F.col("key").alias("word")).distinct())
+    if vocabulary.count() <= BROADCAST_ROWS:
+        words = words.join(F.broadcast(vocabulary), "word")
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
     rarest = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key", "offset")
     return (
         placed.join(counts, placed["key"] == counts["word"], "left")
         .groupBy("item_id", "window")
         .agg(F.min(rarest).alias("_rarest"))
-        .select("item_id", "window", "_rarest.key", "_rarest.offset")
+        .select("item_id", "window", "_rarest.key", "_rarest.offset", "_rarest.n")
+        .where("n > 0")
     )
 
 
+def among_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose ``word`` may be a ``key``: all that are, and a few others.
+
+    The keys become bits of a map that never exceeds ``KEY_BITS``, however many there are.
+    """
+
+    def bit(word: str) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(KEY_BITS)) + 1
+
+    maps = keys.groupBy(F.bitmap_bucket_number(bit("key")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit("key"))).alias("_map")
+    )
+    at = F.bitmap_bit_position(bit("word"))
+    byte = F.conv(F.hex(F.substring("_map", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit("word")) == F.col("_bucket")) & is_set, "left_semi")
+
+
 def find_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -66,7 +88,7 @@ def find_benchmark_passages(
     item_id: str = "item_id",
     item_text: str = "text",
     length: int = 10,
-    windows_per_block: int = WINDOWS_PER_BLOCK,
+    broadcast_windows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
     """Benchmark passages per document: ``doc_id, n_words, spans, items``.
 
@@ -75,13 +97,19 @@ def find_benchmark_passages(
     are empty for a clean document.  A null or empty text has no words.  An item
     without words is never found, an empty benchmark leaves all documents clean,
     and rows that share an id are reported as one document.
+
+    Documents are read at most three times, whatever the size of the benchmark:
+    to count words, to meet the broadcast windows, and to meet the others in a
+    shuffle join.  The windows with the most frequent keys are the broadcast
+    ones, so no frequent word is shuffled.
     """
-    windows = materialize(item_windows(benchmark, item_id, item_text, length))
-    n_blocks = -(-windows.count() // windows_per_block) or 1
-    in_block = F.pmod(F.xxhash64("item_id", "window"), F.lit(n_blocks))
     texts = documents.select(F.col(doc_id).alias("doc_id"), letters(text_of(text)).alias("words"))
-    word_rows = texts.select(F.explode("words").alias("word"))
-    keyed = [by_rarest_word(windows.where(in_block == b), word_rows, F.lit(b)) for b in range(n_blocks)]
+    windows = materialize(item_windows(benchmark, item_id, item_text, length))
+    keyed = materialize(by_rarest_word(windows, texts.select(F.explode("words").alias("word"))))
+    n_windows, rest = keyed.count(), None
+    if n_windows > broadcast_windows:
+        most = keyed.agg(F.percentile_approx("n", 1 - broadcast_windows / n_windows)).first()[0]
+        keyed, rest = keyed.where(F.col("n") > most), keyed.where(F.col("n") <= most)
 
     # No word is empty. An empty one after the last word matches a row without a window, so that every
     # document gives one row with its number of words.
@@ -89,28 +117,34 @@ def find_benchmark_passages(
         F.lit(None).cast(windows.schema["item_id"].dataType).alias("item_id"),
         F.lit(None).cast("array<string>").alias("window"), F.lit("").alias("key"), F.lit(0).alias("offset"),
     )
-    keyed[0] = keyed[0].unionByName(ends)
     placed = texts.select("doc_id", "words", F.posexplode(F.array_append("words", F.lit(""))).alias("pos", "word"))
     start = F.col("pos") - F.col("offset")
     size = F.size("window")
     there = F.slice("words", F.greatest(start + 1, F.lit(1)), F.greatest(size, F.lit(0)))
     fits = (start >= 0) & (start + size <= F.size("words")) & (there == F.col("window"))
-    found = [
-        placed.join(F.broadcast(materialize(k)), (F.col("word") == F.col("key")) & (F.col("window").isNull() | fits)).select(
-            "doc_id", "item_id",
-            F.when(F.col("window").isNull(), F.col("pos")).alias("n_words"),
-            F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), (start + size).alias("end"))).alias("span"),
+    span = F.struct(start.alias("start"), (start + size).alias("end"))
+    found = placed.join(
+        F.broadcast(keyed.drop("n").unionByName(ends)), (F.col("word") == F.col("key")) & (F.col("window").isNull() | fits)
+    ).select(
+        "doc_id", "item_id",
+        F.when(F.col("window").isNull(), F.col("pos")).alias("n_words"),
+        F.when(F.col("window").isNotNull(), span).alias("span"),
+    )
+    if rest is not None:
+        # Only the words around a key travel; ``_before`` of them stand before it.
+        before = F.least(F.col("pos"), F.lit(length - 1))
+        near = among_keys(texts.select("doc_id", "words", F.posexplode("words").alias("pos", "word")), rest).select(
+            "doc_id", "pos", "word", before.alias("_before"), F.slice("words", F.col("pos") - before + 1, before + length).alias("_around")
         )
-        for k in keyed
-    ]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_words").alias("n_words"),
-            F.array_sort(F.collect_set("span")).alias("spans"),
-            F.collect_set("item_id").alias("items"),
+        first = F.col("_before") - F.col("offset")
+        holds = (first >= 0) & (F.slice("_around", F.greatest(first, F.lit(0)) + 1, size) == F.col("window"))
+        found = found.unionByName(
+            near.join(rest, (F.col("word") == F.col("key")) & holds).select("doc_id", "item_id", F.lit(None).cast("int").alias("n_words"), span.alias("span"))
         )
+    return found.groupBy("doc_id").agg(
+        F.sum("n_words").alias("n_words"),
+        F.array_sort(F.collect_set("span")).alias("spans"),
+        F.collect_set("item_id").alias("items"),
     )
 
 

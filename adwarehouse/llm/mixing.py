@@ -63,17 +63,12 @@ def nearest_seeds(sizes: DataFrame, targets: DataFrame, seed: int, seeds: int =
     those after it; of equally near ones the smallest is taken.
     """
     rated = targets.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    tried = F.explode(F.sequence(F.lit(seed), F.lit(seed + seeds - 1)))
     by_source = rated.select(F.col("source").alias("_source"), "rate", "target")
-    taken = (
-        sizes.join(by_source, F.col("source").eqNullSafe(F.col("_source")))
-        .select("source", "id", "size", "rate", "target", tried.alias("seed"))
-        .groupBy("source", "target", "seed")
-        .agg(F.sum(_copies(F.col("rate"), F.col("seed"), F.col("id")) * F.col("size")).alias("_taken"))
-    )
-    chosen = taken.groupBy(F.col("source").alias("_source")).agg(
-        F.min(F.struct(F.abs(F.col("_taken") - F.col("target")), "seed"))["seed"].alias("seed")
-    )
+    tried = range(seed, seed + seeds)
+    sums = [F.sum(_copies(F.col("rate"), F.lit(s), F.col("id")) * F.col("size")).alias(f"_{s}") for s in tried]
+    taken = sizes.join(by_source, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source", "target").agg(*sums)
+    misses = [F.struct(F.abs(F.col(f"_{s}") - F.col("target")).alias("miss"), F.lit(s).alias("seed")) for s in tried]
+    chosen = taken.select("_source", F.array_min(F.array(*misses))["seed"].alias("seed"))
     return rated.join(chosen, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 

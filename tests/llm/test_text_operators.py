@@ -108,8 +108,8 @@ def test_benchmark_passages_equal_all_windows(spark):
         return re.findall("[a-z0-9]+", (text or "").lower())
 
     windows = {(tuple(words(item)[i : i + 10]), 1) for i in range(16)} | {(tuple(words(short)), 2), (tuple(words(short)), 10)}
-    for block in (100_000, 5):  # one broadcast, and several blocks
-        found = {r["doc_id"]: r for r in find_benchmark_passages(docs, bench, windows_per_block=block).collect()}
+    for most in (100_000, 5, 0):  # all windows broadcast, some, and none
+        found = {r["doc_id"]: r for r in find_benchmark_passages(docs, bench, broadcast_windows=most).collect()}
         for i, text in enumerate(texts):
             own = words(text)
             hits = {(s, s + len(w), item_id) for w, item_id in windows for s in range(len(own)) if tuple(own[s : s + len(w)]) == w}
