@@ -3,7 +3,8 @@
 An export is one pass over its rows: each row becomes either a ``%``-joined
 line or, when it cannot be written and read back unchanged, a JSON reject
 record.  Both go out in the same write, partitioned by ``output``, so the rows
-are computed once.
+are computed once.  A single file is copied from rows that were stored in
+parallel, so that its one task only passes lines on.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from adwarehouse.functions.fields import join_fields, unsafe_for_line
 from adwarehouse.plans.daily import join_star
 from adwarehouse.schemas import EXTRACT_SEP, WAREHOUSE, Layout
-from adwarehouse.session import new_folder, path_exists
+from adwarehouse.session import new_folder, path_exists, remove_folder
 from adwarehouse.sources.extracts import read_extract
 from adwarehouse.sources.text import read_lines
 
@@ -30,9 +31,9 @@ def export_rows(
     """Write rows as delimited lines under ``path``; return (lines, rejects) folders.
 
     A row is rejected when a value holds ``sep`` or a line break, or when
-    ``extra_reject`` holds.  With ``single_file`` everything is shuffled into
-    one writer task after the upstream work, so the lines folder holds a
-    single part file.
+    ``extra_reject`` holds.  With ``single_file`` the lines folder always holds
+    exactly one part file.  Its task neither sorts nor collects lines, so its
+    memory doesn't grow with them.
     """
     bad = unsafe_for_line(layout.columns, sep)
     if extra_reject is not None:
@@ -43,13 +44,18 @@ def export_rows(
         .otherwise(join_fields(layout.columns, sep))
         .alias("value"),
     )
-    if single_file:
-        out = out.repartition(1)
-    out.write.mode("errorifexists").partitionBy("output").text(path)
     lines, rejects = f"{path}/output=lines", f"{path}/output=rejects"
-    if single_file and not path_exists(rows.sparkSession, lines):
-        nothing = rows.sparkSession.range(0, 0, 1, 1).select(F.lit("").alias("value"))
-        nothing.write.text(lines)  # one file, also without a line
+    if not single_file:
+        out.write.mode("errorifexists").partitionBy("output").text(path)
+        return lines, rejects
+    spark, staged = rows.sparkSession, new_folder(rows.sparkSession, "staging")
+    try:
+        out.write.parquet(staged)
+        stored = spark.read.schema(out.schema).parquet(staged)
+        stored.where(F.col("output") == "rejects").write.mode("errorifexists").partitionBy("output").text(path)
+        stored.where(F.col("output") == "lines").select("value").coalesce(1).write.text(lines)
+    finally:
+        remove_folder(spark, staged)
     return lines, rejects
 
 

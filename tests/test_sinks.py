@@ -6,6 +6,8 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from adwarehouse.plans.exports import export_rows
 from adwarehouse.plans.refresh import (
@@ -156,6 +158,20 @@ def test_single_file_export_and_rejects(spark, scratch):
     assert spark.read.json(rejects_dir).count() == 2
 
 
+def test_single_file_task_does_not_sort_its_lines(spark, scratch, monkeypatch):
+    plans, by_folder = [], DataFrameWriter.partitionBy
+
+    def recorded(writer, *columns):  # such a write sorts the rows of each task
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return by_folder(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recorded)
+    rows = spark.range(0, 40, 1, 4).select(*[F.concat(F.lit(c), "id").alias(c) for c in WAREHOUSE.columns])
+    lines_dir, _ = export_rows(rows, f"{scratch}/out", single_file=True)
+    assert len(glob.glob(f"{lines_dir}/part-*")) == 1 and read_lines(spark, lines_dir).count() == 40
+    assert not [p for p in plans if "SinglePartition" in p]
+
+
 def test_export_import_round_trip(spark, scratch):
     rows = spark.createDataFrame(
         [("u1", "a1", "", "t", "null", "Zürich", "iOS", "01234-5678"), ("u2", "a2", "k", "t", "c", "p", "o", "")],
