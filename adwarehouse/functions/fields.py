@@ -23,7 +23,8 @@ def strip_trailing(value: str | Column, sep: str) -> Column:
     """The line with its trailing separators removed; a null line counts as blank."""
     if len(sep) != 1:
         raise ValueError("separator must be a single character")
-    return F.rtrim(F.coalesce(_col(value), F.lit("")), F.lit(sep))
+    line = F.coalesce(_col(value), F.lit(""))
+    return F.when(F.endswith(line, F.lit(sep)), F.rtrim(line, F.lit(sep))).otherwise(line)  # most lines need no trimming
 
 
 def split_fields(value: str | Column, sep: str) -> Column:
@@ -34,8 +35,8 @@ def split_fields(value: str | Column, sep: str) -> Column:
 def field_count(value: str | Column, sep: str) -> Column:
     """Number of fields once trailing empty ones are dropped (0 for a blank line)."""
     stripped = strip_trailing(value, sep)
-    seps = F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))
-    return F.when(stripped == "", F.lit(0)).otherwise(seps + 1).cast("int")
+    sep_bytes = F.octet_length(stripped) - F.octet_length(F.replace(stripped, F.lit(sep), F.lit("")))
+    return F.when(stripped == "", F.lit(0)).otherwise(sep_bytes / len(sep.encode()) + 1).cast("int")
 
 
 def line_key(value: str | Column, sep: str) -> Column:

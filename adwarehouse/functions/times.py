@@ -16,13 +16,9 @@ def event_millis(time: Column) -> Column:
     """
     plain = time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     iso = time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z")
-    written = F.concat(F.substring(time, 1, 10), F.lit(" "), F.substring(time, 12, 8), F.lit(" +00:00"))
-    seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss XXX"))) * 1000
-    return (
-        F.when(plain, seconds)
-        .when(iso, seconds + F.substring(time, 21, 3).try_cast("int"))
-        .when(time.rlike(r"^[0-9]{10}\z"), time.try_cast("long") * 1000)
-    )
+    written = F.when(plain, F.concat(time, F.lit("Z"))).when(iso, time)
+    epoch = F.when(time.rlike(r"^[0-9]{10}\z"), time.try_cast("long") * 1000)
+    return F.coalesce(F.unix_millis(written.try_cast("timestamp")), epoch)
 
 
 def day_of(millis: Column) -> Column:

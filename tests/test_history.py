@@ -105,6 +105,14 @@ def test_sessions_equal_a_sorted_scan(spark):
     assert bag(found.collect()) == bag([(u, g[0][0], g[-1][0], len(g), len({a for _, a in g})) for u, g in expected])
 
 
+def test_sessions_read_and_deal_out_the_events_once(spark):
+    events = spark.range(10).selectExpr("string(id) UserID", "'a' AdUnitID", "id ms")
+    plan = sessions.user_sessions(events, 1000)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Range (") == 1
+    plan = sessions.user_sessions(events, 1000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_reach_is_merged_from_stored_days(spark, scratch):
     def feeds(days):
         people = {"1": range(0, 3000), "2": range(2000, 5000), "3": range(100)}
