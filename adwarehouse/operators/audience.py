@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adwarehouse.operators.joins import equi_join
@@ -31,14 +31,19 @@ def audience(served: DataFrame, users: DataFrame, broadcast_users: bool = False)
 
     ``served`` comes from :func:`publisher_users`.  A user with several systems
     counts for each of them.  Users are brought together before they are counted,
-    so that a hot publisher is spread over its users.
+    so that a hot publisher is spread over its users.  Over all days together a user
+    counts on the first day that it is seen.
     """
     systems = users.select("feed_day", "UserID", "OS").distinct()
     daily = equi_join(served, systems, ["feed_day", "UserID"], "UserID", broadcast_users, None)
-    per_user = daily.groupBy("Publisher", "OS", "UserID").agg(F.collect_list(F.struct("feed_day", "n")).alias("days"))
-    total = F.struct(F.lit(None).cast("string").alias("feed_day"), F.aggregate("days", F.lit(0).cast("long"), lambda n, d: n + d["n"]).alias("n"))
-    counted = per_user.select("Publisher", "OS", F.explode(F.concat("days", F.array(total))).alias("day"))
-    return counted.groupBy("day.feed_day", "Publisher", "OS").agg(F.sum("day.n").alias("impressions"), F.count(F.lit(1)).alias("users"))
+    by_user = Window.partitionBy("UserID", "Publisher", "OS").orderBy("feed_day")
+    marked = daily.withColumn("is_new", F.row_number().over(by_user) == 1)
+    per_day = marked.groupBy("feed_day", "Publisher", "OS").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("users"), F.count_if("is_new").alias("new_users")
+    )
+    all_days = F.struct(F.lit(None).cast("string").alias("feed_day"), F.col("new_users").alias("users"))
+    counted = per_day.select("Publisher", "OS", "n", F.explode(F.array(F.struct("feed_day", "users"), all_days)).alias("day"))
+    return counted.groupBy("day.feed_day", "Publisher", "OS").agg(F.sum("n").alias("impressions"), F.sum("day.users").alias("users"))
 
 
 def with_known_user(served: DataFrame, users: DataFrame, broadcast_users: bool = False) -> DataFrame:

@@ -113,6 +113,14 @@ def test_sessions_read_and_deal_out_the_events_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_audience_of_all_days_counts_users_without_lists(spark):
+    served = spark.createDataFrame([("1", "P", "u", 2), ("2", "P", "u", 3), ("2", "P", "v", 1)], "feed_day string, Publisher string, UserID string, n long")
+    systems = spark.createDataFrame([("1", "u", "x"), ("2", "u", "x"), ("2", "v", "x")], "feed_day string, UserID string, OS string")
+    found = audience.audience(served, systems)
+    assert bag(found.collect()) == bag([("1", "P", "x", 2, 1), ("2", "P", "x", 4, 2), (None, "P", "x", 6, 2)])
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reach_is_merged_from_stored_days(spark, scratch):
     def feeds(days):
         people = {"1": range(0, 3000), "2": range(2000, 5000), "3": range(100)}
