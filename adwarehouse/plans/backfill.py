@@ -139,7 +139,7 @@ def backfill_warehouse(
     found = {(r["feed"], r["feed_day"]): r for r in checks}
     for day in pending:
         rows = _day_rows(lines, day, found, cap, partitions)
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{target}/feed_day={day}")
+        rows.write.mode("overwrite").parquet(f"{target}/feed_day={day}")
         spark.createDataFrame([(day,)], "feed_day string").coalesce(1).write.mode("append").parquet(f"{target}/{MANIFEST}")
         report.loaded.append(day)
     return report

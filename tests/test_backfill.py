@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adwarehouse.plans import backfill
 from adwarehouse.plans.backfill import backfill_warehouse, read_backfilled
@@ -42,6 +43,18 @@ def test_backfill_skips_damaged_day(spark, scratch):
     assert bag(df.collect()) == EXPECTED
 
 
+def test_backfill_writes_rows_where_they_were_joined(spark, scratch, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert backfill_warehouse(spark, feeds(spark), f"{scratch}/wh").loaded == ["d1", "d2"]
+    assert len(plans) == 4 and not [p for p in plans if "Rebalance" in p]
+
+
 def test_backfill_resumes_without_duplicates(spark, scratch):
     target = f"{scratch}/wh"
     first = backfill_warehouse(spark, feeds(spark), target, days=["d1"])
