@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adwarehouse.functions.fields import field_count
+from adwarehouse.functions.fields import field_count, split_fields
 from adwarehouse.operators.joins import with_ads, with_users
 from adwarehouse.schemas import FEED_SEP, IMPRESSIONS, WAREHOUSE, Layout
 from adwarehouse.sources.feeds import parse_lines
 
-# The dated folder a landed file sits in: ``20260302`` or ``feed_day=20260302``.
-_DAY_OF_PATH = r"/(?:feed_day=)?([^/]+)/[^/]+$"
+_DAY_PREFIX = "feed_day="
+
+
+def day_of_path(path: str | Column) -> Column:
+    """The day named by the folder a landed file sits in: ``20260302`` or ``feed_day=20260302``.
+
+    This runs for every line, so it cuts the path at its last slashes; searching
+    it with a regular expression took most of a stream's time.
+    """
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(F.startswith(folder, F.lit(_DAY_PREFIX)), F.substr(folder, F.lit(len(_DAY_PREFIX) + 1))).otherwise(folder)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,7 +30,7 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(landing_dir).select(
-        F.regexp_extract(F.col("_metadata.file_path"), _DAY_OF_PATH, 1).alias("feed_day"), "value"
+        day_of_path("_metadata.file_path").alias("feed_day"), "value"
     )
 
 
@@ -43,13 +52,17 @@ def _sink_frame(rows: DataFrame, rejects: DataFrame, columns: tuple[str, ...]) -
 
 
 def _tagged(lines: DataFrame, layout: Layout, sep: str) -> DataFrame:
-    """Parsed rows and short lines as :func:`_sink_frame` gives them, in one pass over the lines."""
+    """Parsed rows and short lines as :func:`_sink_frame` gives them, in one pass over the lines.
+
+    The fields are null as a whole for a short line, so that a line is split once for all columns.
+    """
     short = field_count("value", sep) < len(layout)
-    return parse_lines(lines, layout, sep, keep=("feed_day", "value")).select(
+    fields = F.when(~short, split_fields("value", sep))
+    return lines.select(
         F.when(short, "rejects").otherwise("rows").alias("output"),
         "feed_day",
         F.when(short, F.col("value")).alias("value"),
-        *[F.when(~short, F.col(c)).alias(c) for c in layout.columns],
+        *[F.get(fields, i).alias(c) for i, c in enumerate(layout.columns)],
     )
 
 
@@ -100,7 +113,8 @@ def start_distinct_stream(
     (``spark.sql.streaming.stateStore.providerClass``).
     """
     lines = read_landing(spark, landing_dir, max_files_per_trigger)
-    dated = _tagged(lines, IMPRESSIONS, FEED_SEP).withColumn("_day", F.to_timestamp("feed_day", "yyyyMMdd"))
+    day = F.concat_ws("-", F.substring("feed_day", 1, 4), F.substring("feed_day", 5, 2), F.substr("feed_day", F.lit(7)))
+    dated = _tagged(lines, IMPRESSIONS, FEED_SEP).withColumn("_day", day.cast("timestamp"))
     distinct = dated.withWatermark("_day", "25 hours").dropDuplicates()
     return _start(distinct.drop("_day"), sink_dir, checkpoint_dir, trigger)
 

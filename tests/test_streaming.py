@@ -6,6 +6,7 @@ import pytest
 
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS, WAREHOUSE
 from adwarehouse.streaming import read_sink, start_distinct_stream, start_enrich_stream, start_ingest_stream
+from adwarehouse.streaming.feeds import day_of_path
 from tests.helpers import bag, write_text
 
 LINES = {
@@ -108,6 +109,14 @@ def test_enrich_stream_equals_batch_join(spark, scratch, split):
     assert sorted(r["value"] for r in rejects) == ["", "a1,u1", "a1,u2,,"]
 
 
+def test_day_is_cut_from_the_path_without_a_regular_expression(spark):
+    folders = {"20260302": "20260302", "feed_day=20260303": "20260303", "feed_day=a=b": "a=b", "x-feed_day=1": "x-feed_day=1"}
+    paths = spark.createDataFrame([(f"file:///feed_day=1/{f}/part-0.txt", day) for f, day in folders.items()], "path string, day string")
+    found = paths.select("day", day_of_path("path").alias("found"))
+    assert all(r["day"] == r["found"] for r in found.collect())
+    assert "regexp" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_enrich_restart_reads_only_new_files(spark, scratch):
     ads = spark.createDataFrame([("a1", "c1", "p1"), ("a1", "c2", "p2")], ADS.schema)
     users = spark.createDataFrame([("u1", "iOS", "1")], USERS.schema)
