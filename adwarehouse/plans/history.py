@@ -170,6 +170,8 @@ def warehouse_reconcile(spark: SparkSession, tables_dir: str, warehouse: str = "
         if day not in feeds:
             log.warning("feed day %s not compared: it has no impression feed", day)
     compared = stored.where(F.col("feed_day").isin(h.days["impressions"]))
+    if not h.small("users"):  # the join leaves each user's rows together; with the stored ones beside them, nothing is shuffled again
+        compared = compared.repartition("feed_day", "UserID")
     counted = [
         rows.select(*columns, F.lit(e).alias("_expected"), F.lit(1 - e).alias("_stored")) for rows, e in ((expected, 1), (compared, 0))
     ]

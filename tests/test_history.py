@@ -3,6 +3,7 @@
 import glob
 import os
 import random
+import re
 from collections import defaultdict
 
 import duckdb
@@ -35,6 +36,20 @@ def test_job_matches_sql(spark, data_dir, case):
     assert df.columns == expected.columns and bag(df.collect()) == bag(expected.fetchall())
 
 
+def test_reconciling_deals_out_joined_rows_once(spark, data_dir):
+    folder, con = os.path.join(data_dir, "sf0.001"), duckdb.connect()
+    for path in glob.glob(f"{folder}/*.parquet"):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[: -len('.parquet')]} AS SELECT * FROM read_parquet('{path}')")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with users too many to broadcast
+    try:
+        df = history.warehouse_reconcile(spark, folder)
+        assert not re.search(r"hashpartitioning\([^)]*PostalCode", df._jdf.queryExecution().executedPlan().toString())
+        assert bag(df.collect()) == bag(con.sql(sql.WAREHOUSE_DIFFERENCES).fetchall())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def day_lines(spark, by_day):
     return spark.createDataFrame([(d, v) for d, lines in by_day.items() for v in lines], "feed_day string, value string")
 
