@@ -44,6 +44,11 @@ def line_key(value: str | Column, sep: str) -> Column:
     return F.substring_index(F.coalesce(_col(value), F.lit("")), sep, 1)
 
 
+def field_at(value: str | Column, sep: str, i: int) -> Column:
+    """Field ``i`` of a line that has so many fields, found without splitting the whole line."""
+    return F.substring_index(F.substring_index(value, sep, i + 1), sep, -1)
+
+
 def join_fields(columns: list[str] | tuple[str, ...], sep: str) -> Column:
     """Render columns as one delimited line, writing null as the empty string.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adwarehouse.operators.joins import equi_join
+from adwarehouse.operators.skew import split_join
 
 #: Log2 of the registers in a stored summary: 16 KB each, with a standard error of 0.8 %.
 SUMMARY_SIZE = 14
@@ -52,6 +53,40 @@ def with_known_user(served: DataFrame, users: DataFrame, broadcast_users: bool =
     return served.join(F.broadcast(known) if broadcast_users else known, ["feed_day", "UserID"], "left_semi")
 
 
+def reached_users(
+    impressions: DataFrame,
+    ads: DataFrame,
+    users: DataFrame,
+    broadcast_ads: bool = False,
+    broadcast_users: bool = False,
+    split_ads: dict[str, int] | None = None,
+    split_users: dict[str, int] | None = None,
+    hash_ads: bool = False,
+    hash_users: bool = False,
+) -> DataFrame:
+    """``feed_day, Publisher, UserID``: users of the day's user file that a publisher served on a day.
+
+    Rows repeat as the impressions do.  These are numbered, so that even those of
+    one hot pair of user and ad unit are dealt out to all pieces of a split key.
+    ``hash_ads`` and ``hash_users`` say that a task can hold its share of that side
+    in memory; the many impressions are then not sorted.
+    """
+    seen = impressions.select("UserID", "AdUnitID", "feed_day", F.monotonically_increasing_id().alias("_line"))
+    known = users.select("UserID", "feed_day").distinct()
+    publishers = ads.select("AdUnitID", "feed_day", "Publisher").distinct()
+    if hash_users:
+        known = known.hint("shuffle_hash")
+    if hash_ads:
+        publishers = publishers.hint("shuffle_hash")
+    # Sorts begin with the key of many values, as comparing by day first would leave most rows tied.
+    if broadcast_users:
+        seen = seen.join(F.broadcast(known), ["UserID", "feed_day"], "left_semi")
+    else:
+        seen = split_join(seen, known, ["UserID", "feed_day"], "UserID", split_users or {}, "left_semi")
+    joined = equi_join(seen, publishers, ["AdUnitID", "feed_day"], "AdUnitID", broadcast_ads, split_ads)
+    return joined.select("feed_day", "Publisher", "UserID")
+
+
 def shared_users(served: DataFrame) -> DataFrame:
     """``publisher_a, publisher_b, users_a, users_b, shared_users`` per pair of publishers with a common user.
 
@@ -73,7 +108,8 @@ def shared_users(served: DataFrame) -> DataFrame:
 
 def summarize_users(served: DataFrame) -> DataFrame:
     """``feed_day, Publisher, summary``: a mergeable summary of bounded size of each publisher's users."""
-    return served.groupBy("feed_day", "Publisher").agg(F.hll_sketch_agg("UserID", F.lit(SUMMARY_SIZE)).alias("summary"))
+    summaries = served.groupBy("Publisher", "feed_day").agg(F.hll_sketch_agg("UserID", F.lit(SUMMARY_SIZE)).alias("summary"))
+    return summaries.select("feed_day", "Publisher", "summary")
 
 
 def reach_by_range(summaries: DataFrame, days: list[str]) -> DataFrame:

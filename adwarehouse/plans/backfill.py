@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adwarehouse.functions.fields import field_count, split_fields
+from adwarehouse.functions.fields import field_at, field_count
 from adwarehouse.operators.heavy_hitters import sketch_size
 from adwarehouse.operators.joins import enrich_impressions
 from adwarehouse.operators.skew import pieces_for, target_partitions
@@ -49,12 +49,13 @@ class BackfillReport:
 
 def check_days(lines: dict[str, DataFrame], top: int) -> list:
     """One job: per feed and day, lines, short lines, bytes and the heaviest
-    impression ad units and users (a mergeable sketch per group)."""
+    impression ad units and users (a mergeable sketch per group), which mean
+    nothing for a day with short lines."""
 
     def field(feed: str, i: int):
         if feed != "impressions":
             return F.lit(None).cast("string")
-        return F.get(split_fields("value", FEED_SEP), i)
+        return field_at("value", FEED_SEP, i)
 
     tagged = [
         df.select(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adwarehouse.functions.fields import field_at
 from adwarehouse.functions.times import event_millis
 from adwarehouse.operators import audience, sessions, versions
 from adwarehouse.operators.joins import enrich_impressions
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 
 ALL_FEEDS = ("impressions", "ads", "users")
 
+#: Estimated size, in bytes, up to which a task holds its share of a join's smaller side in memory.
+HASHED_SHARE = 256 << 20
+
 
 @dataclass
 class FeedHistory:
@@ -40,13 +44,18 @@ class FeedHistory:
 
     def rows(self, feed: str) -> DataFrame:
         """``feed_day`` and the feed's columns, from the days in use."""
-        used = self.lines[feed].where(F.col("feed_day").isin(self.days[feed]))
-        return parse_lines(used, FEEDS[feed], FEED_SEP, keep=("feed_day",))
+        used = self.lines[feed].where(F.col("feed_day").isin(self.days[feed]))  # none of their lines is short
+        return used.select("feed_day", *[field_at("value", FEED_SEP, i).alias(c) for i, c in enumerate(FEEDS[feed].columns)])
 
-    def small(self, feed: str) -> bool:
+    def estimated_bytes(self, feed: str) -> int:
         found = [self.checks[feed, d] for d in self.days[feed]]
-        stats = FeedStats(sum(c["lines"] for c in found), 0, sum(c["bytes"] for c in found), len(FEEDS[feed]) + 1)
-        return stats.estimated_bytes() <= self.limit
+        return FeedStats(sum(c["lines"] for c in found), 0, sum(c["bytes"] for c in found), len(FEEDS[feed]) + 1).estimated_bytes()
+
+    def small(self, feed: str) -> bool:
+        return self.estimated_bytes(feed) <= self.limit
+
+    def small_per_task(self, feed: str) -> bool:
+        return self.estimated_bytes(feed) <= HASHED_SHARE * self.partitions
 
     def pieces(self, column: str) -> dict[str, int]:
         """Hot values of ``_hot_ads`` or ``_hot_users``, by their largest share on any day."""
@@ -131,9 +140,11 @@ def store_reach_summaries(spark: SparkSession, lines: dict[str, DataFrame], fold
     new = [d for d in h.days["impressions"] if d not in stored]
     if new:
         h.days = {feed: [d for d in days if d in new] for feed, days in h.days.items()}
-        served = audience.publisher_users(h.rows("impressions"), h.rows("ads"), h.small("ads"), h.pieces("_hot_ads"))
-        known = audience.with_known_user(served, h.rows("users"), h.small("users"))
-        audience.summarize_users(known).write.partitionBy("feed_day").mode("append").parquet(folder)
+        reached = audience.reached_users(
+            h.rows("impressions"), h.rows("ads"), h.rows("users"), h.small("ads"), h.small("users"),
+            h.pieces("_hot_ads"), h.pieces("_hot_users"), h.small_per_task("ads"), h.small_per_task("users"),
+        )
+        audience.summarize_users(reached).write.partitionBy("feed_day").mode("append").parquet(folder)
     return new
 
 

@@ -136,6 +136,29 @@ def test_audience_of_all_days_counts_users_without_lists(spark):
     assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("hashed", [True, False])
+def test_reached_users_are_joined_without_sorting_impressions(spark, hashed):
+    # u1 on a1 is a hot pair; u3 and a3 are unknown, and u2 is known on the second day only
+    seen = [("1", "a1", "u1")] * 40 + [("1", "a1", "u2"), ("2", "a1", "u2"), ("2", "A1", "u2"), ("1", "a2", ""), ("1", "a3", "u1"), ("1", "a1", "u3")]
+    impressions = spark.createDataFrame(seen, "feed_day string, AdUnitID string, UserID string")
+    ads = spark.createDataFrame(
+        [("1", "a1", "P"), ("1", "a1", "P"), ("1", "a1", "Q"), ("2", "a1", "P"), ("1", "a2", "")], "feed_day string, AdUnitID string, Publisher string"
+    )
+    users = spark.createDataFrame([("1", "u1"), ("1", "u1"), ("1", ""), ("2", "u2")], "feed_day string, UserID string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with sides too large to broadcast
+    try:
+        found = audience.reached_users(
+            impressions, ads, users, split_ads={"a1": 3}, split_users={"u1": 4}, hash_ads=hashed, hash_users=hashed
+        )
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert ("SortMergeJoin" in plan) != hashed
+        expected = [("1", "P", "u1")] * 40 + [("1", "Q", "u1")] * 40 + [("2", "P", "u2"), ("1", "", "")]
+        assert bag(found.collect()) == bag(expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_reach_is_merged_from_stored_days(spark, scratch):
     def feeds(days):
         people = {"1": range(0, 3000), "2": range(2000, 5000), "3": range(100)}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adwarehouse.functions.fields import field_count, join_fields, line_key
+from adwarehouse.functions.fields import field_at, field_count, join_fields, line_key
 from adwarehouse.schemas import ADS, IMPRESSIONS, USERS, WAREHOUSE
 from adwarehouse.sources import ShortLineError, read_ads, read_delimited, read_impressions, read_table, read_users
 from adwarehouse.sources.feeds import check_feeds, parse_lines
@@ -103,6 +103,11 @@ def test_join_fields_writes_null_as_empty(spark):
     assert df.select(join_fields(["x", "y", "z"], "%").alias("v")).first()["v"] == "a%%c"
 
 
+def test_field_at_reads_single_fields_of_whole_lines(spark):
+    df = lines_df(spark, ["a1,u1,,t1", ",u1,k,t,extra", "a,,k,t,,"]).select(*[field_at("value", ",", i) for i in range(4)])
+    assert [tuple(r) for r in df.collect()] == [("a1", "u1", "", "t1"), ("", "u1", "k", "t"), ("a", "", "k", "t")]
+
+
 def test_line_key(spark):
     df = lines_df(spark, ["a1,u1", "", ",x", "solo"]).select(line_key("value", ",").alias("k"))
     assert [r["k"] for r in df.collect()] == ["a1", "", "", "solo"]
